@@ -35,11 +35,11 @@ def drop_numeric_tokens(tokens: DataFrame) -> DataFrame:
 
 
 def stopword_anti_join(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
-    return tokens.join(stopwords.select(F.col("word").alias("token")), "token", "left_anti")
+    return tokens.join(stopwords.select(F.col("word").alias("token")), "token", "left_anti").select(*tokens.columns)
 
 
 def lexicon_semi_join(tokens: DataFrame, lexicon: DataFrame) -> DataFrame:
-    return tokens.join(lexicon.select(F.col("word").alias("token")), "token", "left_semi")
+    return tokens.join(lexicon.select(F.col("word").alias("token")), "token", "left_semi").select(*tokens.columns)
 
 
 def dictionary_tokens(tokens: DataFrame, stopwords: DataFrame = None, lexicon: DataFrame = None) -> DataFrame:
