@@ -1,9 +1,12 @@
 """Linking commits to fixed bugs as commits stream in.
 
 The fixed bugs, fanned out to their projects' repositories, are computed
-once and stored; the commit stream is limited to the period, de-duplicated
-on (repo, commit_hash) with streaming state, and joined with the stored
-bugs on (repo, key). Links go to a Parquet file sink, whose log and the
+once and stored; the commit stream is limited to the period, its key
+mentions are joined with the stored bugs on (repo, key), and repeated
+commit rows are dropped with streaming state keyed by the link (Key, repo,
+commit_hash). Rows equal in (repo, commit_hash) are copies, so this drops
+every repeat of a linked commit while keeping state only for links, not for
+every commit seen. Links go to a Parquet file sink, whose log and the
 stream's checkpoint make every link appear exactly once, also across
 restarts.
 """
@@ -15,6 +18,7 @@ from fixlens import schemas
 from fixlens.functions.common import ts_lit
 from fixlens.functions.keys import key_mentions, normalize_key
 from fixlens.operators.linking import project_repos
+from fixlens.sources.tables import stream_table
 
 LINK_COLUMNS = ["Project", "Key", "repo", "repo_pos", "commit_hash", "commit_seq", "is_merge"]
 
@@ -32,18 +36,18 @@ def stream_commit_links(spark: SparkSession, study, commits_path: str, folder: s
     bugs_path = f"{folder}/bugs"
     bug_repositories(study).write.mode("errorifexists").parquet(bugs_path)
     bugs = spark.read.parquet(bugs_path)
-    commits = (
-        spark.readStream.schema(schemas.COMMITS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(commits_path)
-        .where(F.col("committer_ts").between(ts_lit(study.since), ts_lit(study.to)))
-        .dropDuplicates(["repo", "commit_hash"])
+    commits = stream_table(spark, commits_path, schemas.COMMITS, max_files_per_trigger).where(
+        F.col("committer_ts").between(ts_lit(study.since), ts_lit(study.to))
     )
     mentions = commits.select(
         "repo", "commit_hash", "commit_seq", "is_merge",
         F.explode(F.array_distinct(key_mentions(F.col("message")))).alias("mention"),
     )
-    links = mentions.join(bugs, ["repo", "mention"], "inner").select(*LINK_COLUMNS)
+    links = (
+        mentions.join(bugs, ["repo", "mention"], "inner")
+        .select(*LINK_COLUMNS)
+        .dropDuplicates(["Key", "repo", "commit_hash"])
+    )
     query = (
         links.writeStream.format("parquet")
         .option("path", f"{folder}/links")

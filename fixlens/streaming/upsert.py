@@ -1,16 +1,18 @@
 """Merge streamed batches of exported issue records into a current-issues table.
 
-The table holds one row per issue key: the record exported last. It is
-stored as Parquet partitioned by a hash bucket of the key. Each micro-batch
-rewrites only the buckets its keys fall in, merging the stored rows of those
-buckets with the batch and keeping, per key, the greatest ``exported_at``
-(copies collapse, older records never win).
-
-The merge is idempotent, so replaying a batch after a stop gives the same
-table; the stream's checkpoint records which batches finished, so a restart
-resumes with the next one. Alongside the table, per-bucket counts of
-current issues by (project, status) are rewritten from the merged rows, so
-running counts stay exact under replays as well.
+The table holds one row per issue key: the record exported last. Keys are
+spread over hash buckets, and each micro-batch rewrites only the buckets its
+keys fall in: it merges the stored rows of those buckets with the batch and
+keeps, per key, the greatest ``exported_at`` (copies collapse, older records
+never win), then counts the merged rows by (project, status).
+
+Buckets are versioned by batch: batch ``N`` writes ``v=N/bucket=B`` for the
+buckets it touches and never modifies older versions, so a stop in the
+middle of a write cannot lose stored rows. A replayed batch reads only
+versions older than itself and rewrites its own version in full, so the
+result is the same however often a batch runs. The stream's checkpoint
+records finished batches, so a restart resumes with the next one. Versions
+superseded by a finished batch are removed at the start of the next batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,70 +20,124 @@ from pyspark.sql import functions as F
 
 from fixlens import schemas
 from fixlens.operators.issues import latest_issue_per_key
+from fixlens.sources.tables import stream_table
 
 BUCKETS = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def bucket_of(key):
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
+class VersionedBuckets:
+    """A Parquet dataset stored as ``<root>/v=<version>/bucket=<b>/``.
+
+    The current rows of a bucket are those of its greatest version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.root)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> dict:
+        """bucket -> sorted list of stored versions (directory names only)."""
+        root, fs = self._fs()
+        out = {}
+        if not fs.exists(root):
+            return out
+        for vdir in fs.listStatus(root):
+            name = vdir.getPath().getName()
+            if not (vdir.isDirectory() and name.startswith("v=")):
+                continue
+            version = int(name[2:])
+            for bdir in fs.listStatus(vdir.getPath()):
+                bname = bdir.getPath().getName()
+                if bdir.isDirectory() and bname.startswith("bucket="):
+                    out.setdefault(int(bname[7:]), []).append(version)
+        return {b: sorted(v) for b, v in out.items()}
+
+    def read(self, before: int = None) -> DataFrame:
+        """Current rows: per bucket, the rows of its greatest version (below ``before`` if given)."""
+        chosen = {}
+        for bucket, vs in self.versions().items():
+            vs = [v for v in vs if before is None or v < before]
+            if vs:
+                chosen[bucket] = vs[-1]
+        if not chosen:
+            return self.spark.createDataFrame([], self.schema)
+        paths = [f"{self.root}/v={v}/bucket={b}" for b, v in sorted(chosen.items())]
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` (with a ``bucket`` column) as version ``version`` of its buckets."""
+        (
+            df.write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{self.root}/v={version}")
+        )
+
+    def drop_superseded(self, upto: int) -> None:
+        """Remove bucket versions that a finished version at or below ``upto`` replaced."""
+        root, fs = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        for bucket, vs in self.versions().items():
+            done = [v for v in vs if v <= upto]
+            for v in done[:-1]:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/bucket={bucket}"), True)
+
+
 class IssueTable:
     """The current-issues table and its per-bucket status counts under ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = f"{folder}/table"
-        self.counts = f"{folder}/counts"
+        self.table = VersionedBuckets(spark, f"{folder}/table", schemas.ISSUES)
+        self.counts = VersionedBuckets(spark, f"{folder}/counts", "project string, status string, issues long")
 
     def read(self) -> DataFrame:
-        schema = schemas.ISSUES.add("bucket", "int")
-        return self.spark.read.schema(schema).parquet(self.table).drop("bucket")
+        return self.table.read()
 
     def read_counts(self) -> DataFrame:
         return (
-            self.spark.read.parquet(self.counts)
+            self.counts.read()
             .groupBy("project", "status")
             .agg(F.sum("issues").cast("long").alias("issues"))
             .where(F.col("issues") > 0)
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch of records into the touched buckets."""
+        """Fold one batch of records into the buckets its keys fall in."""
+        self.table.drop_superseded(batch_id - 1)
+        self.counts.drop_superseded(batch_id - 1)
         incoming = batch.withColumn("bucket", bucket_of(F.col("issue_key")))
         touched = incoming.select("bucket").distinct()
-        if _exists(self.spark, self.table):
-            stored = self.spark.read.schema(schemas.ISSUES.add("bucket", "int")).parquet(self.table)
-            stored = stored.join(touched, "bucket", "left_semi")
-            incoming = incoming.unionByName(stored)
-        merged = latest_issue_per_key(incoming, schemas.ISSUES.fieldNames() + ["bucket"]).checkpoint()
-        (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(self.table)
-        )
-        counts = merged.groupBy("bucket", "project", "status").agg(F.count(F.lit(1)).alias("issues"))
-        (
-            counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(self.counts)
-        )
+        stored = self.table.read(before=batch_id).withColumn("bucket", bucket_of(F.col("issue_key")))
+        stored = stored.join(touched, "bucket", "left_semi")
+        merged = latest_issue_per_key(incoming.unionByName(stored), schemas.ISSUES.fieldNames() + ["bucket"])
+        self.table.write(merged, batch_id)
+        written = self.spark.read.schema(schemas.ISSUES).parquet(f"{self.table.root}/v={batch_id}")
+        written = written.withColumn("bucket", bucket_of(F.col("issue_key")))
+        counts = written.groupBy("bucket", "project", "status").agg(F.count(F.lit(1)).alias("issues"))
+        self.counts.write(counts, batch_id)
 
 
 def run_issue_stream(spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int = 1) -> IssueTable:
     """Stream exported issue records from ``source_path`` into an :class:`IssueTable`
-    and wait until every available record has been merged."""
+    under ``folder`` and wait until every available record has been merged.
+
+    Records without an id or a key are not merged (the batch scan routes them
+    to its rejects).
+    """
     table = IssueTable(spark, folder)
-    stream = (
-        spark.readStream.schema(schemas.ISSUES)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_path)
-        .where(F.col("issue_key").isNotNull() & F.col("issue_id").isNotNull())
+    stream = stream_table(spark, source_path, schemas.ISSUES, max_files_per_trigger).where(
+        F.col("issue_key").isNotNull() & F.col("issue_id").isNotNull()
     )
     query = (
         stream.writeStream.foreachBatch(table.merge)
