@@ -34,7 +34,7 @@ def bug_repositories(study) -> DataFrame:
 def stream_commit_links(spark: SparkSession, study, commits_path: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Run the link stream over every available commit file; return the emitted links."""
     bugs_path = f"{folder}/bugs"
-    bug_repositories(study).write.mode("errorifexists").parquet(bugs_path)
+    bug_repositories(study).write.mode("overwrite").parquet(bugs_path)
     bugs = spark.read.parquet(bugs_path)
     commits = stream_table(spark, commits_path, schemas.COMMITS, max_files_per_trigger).where(
         F.col("committer_ts").between(ts_lit(study.since), ts_lit(study.to))
