@@ -110,10 +110,15 @@ def project_filter(spark, data_dir):
     return issues.project_filter(t.issues, t.projects).select("issue_id", "issue_key", "exported_at", "project")
 
 
+def _period_commits(spark, data_dir, since, to):
+    """Commits of the period, one row per (repo, commit_hash). The time filter
+    runs before de-duplication (copies are equal), so it reaches the scan."""
+    rows = tables.commit_rows(spark, tables.table_path(data_dir, "commits"))
+    return tables.dedup_commits(linking.commit_period_filter(rows, since, to).select("repo", "commit_hash", "committer_ts"))
+
+
 def commit_period_filter(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
-    return linking.commit_period_filter(commit_scan(spark, data_dir), since, to).select(
-        "repo", "commit_hash", "committer_ts"
-    )
+    return _period_commits(spark, data_dir, since, to)
 
 
 def issue_flatten(spark, data_dir):
@@ -353,8 +358,7 @@ def code_metrics(spark, data_dir):
 
 
 def repository_churn(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
-    commits = linking.commit_period_filter(commit_scan(spark, data_dir), since, to)
-    return analytics.repository_churn(commits, file_change_scan(spark, data_dir))
+    return analytics.repository_churn(_period_commits(spark, data_dir, since, to), file_change_scan(spark, data_dir))
 
 
 def distinct_authors_approx(spark, data_dir):

@@ -32,31 +32,20 @@ def _measures():
     return [m.alias(name) for m, name in zip(out, CHURN_COLUMNS)]
 
 
-def commit_churn(file_change_rows: DataFrame) -> DataFrame:
-    """The 15 churn measures of each commit (repo, commit_hash), each file change counted once.
+def commit_churn(file_changes: DataFrame) -> DataFrame:
+    """The 15 churn measures of each commit (repo, commit_hash).
 
-    Two partial aggregates: first per (commit, file) to collapse repeated
-    rows, which also spreads a mass-change commit over many tasks, then per
-    commit. Null line counts (binary files) count as 0.
+    ``file_changes`` holds one row per (repo, commit_hash, file_pos). The
+    aggregate runs partially in each task before the shuffle, so a commit
+    that touches thousands of files sends one row per task, not per file.
+    Null line counts (binary files) count as 0.
     """
-    per_file = (
-        classify_files(file_change_rows)
-        .select(
-            "repo", "commit_hash", "file_pos",
-            F.when(F.col("class") == files.NON_SRC, 0).when(F.col("class") == files.SRC, 1).otherwise(2).alias("c"),
-            F.when(F.col("bucket") == files.ADD, 0).when(F.col("bucket") == files.DEL, 1).otherwise(2).alias("b"),
-            F.coalesce("added", F.lit(0).cast("long")).alias("added"),
-            F.coalesce("removed", F.lit(0).cast("long")).alias("removed"),
-        )
-        .groupBy("repo", "commit_hash", "file_pos")
-        .agg(F.max("c").alias("c"), F.max("b").alias("b"), F.max("added").alias("added"), F.max("removed").alias("removed"))
+    rows = classify_files(file_changes).select(
+        "repo", "commit_hash", "class", "bucket",
+        F.coalesce("added", F.lit(0).cast("long")).alias("added"),
+        F.coalesce("removed", F.lit(0).cast("long")).alias("removed"),
     )
-    named = per_file.select(
-        "repo", "commit_hash", "added", "removed",
-        F.element_at(F.array(F.lit(files.NON_SRC), F.lit(files.SRC), F.lit(files.TEST)), F.col("c") + 1).alias("class"),
-        F.element_at(F.array(F.lit(files.ADD), F.lit(files.DEL), F.lit(files.MOD)), F.col("b") + 1).alias("bucket"),
-    )
-    return named.groupBy("repo", "commit_hash").agg(*_measures())
+    return rows.groupBy("repo", "commit_hash").agg(*_measures())
 
 
 def churn_matrix(link_files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from fixlens.functions.keys import key_mentions, normalize_key
 
 COMMIT_FACTS = [
     "commit_seq", "is_merge", "author", "committer", "author_ts", "committer_ts",
-    "author_iso", "committer_iso",
+    "author_iso", "committer_iso", "message",
 ]
 
 
@@ -54,12 +54,15 @@ def issue_key_mentions(commits: DataFrame) -> DataFrame:
 def link_commits(bugs: DataFrame, projects: DataFrame, commits: DataFrame) -> DataFrame:
     """Links of bugs (``Project``, ``Key``) to the commits that name them.
 
-    ``commits`` holds one row per (repo, commit_hash), already limited to the
-    period. One row per (Key, repo, commit_hash) with the bug's ``Project``,
-    the repository's position in the project's list and the commit's facts
-    (sequence, merge flag, people and times; not the message). Each commit
-    contributes each distinct mention once, and a repository listed twice
-    for a project keeps its first position, so links are unique.
+    ``commits`` holds the commit rows of the period; rows repeating a
+    (repo, commit_hash) are copies. One row per (Key, repo, commit_hash) with
+    the bug's ``Project``, the repository's position in the project's list
+    and the commit's facts (sequence, merge flag, people, times, message). A
+    repository listed twice for a project keeps its first position.
+
+    The commit side is never shuffled as a whole: the bug side, one row per
+    bug and repository, is small, and adaptive execution broadcasts it when
+    its measured size allows. Repeated commit rows are removed on the links.
     """
     repos = project_repos(projects).groupBy("project", "repo").agg(F.min("repo_pos").alias("repo_pos"))
     bug_repos = bugs.select(
@@ -69,8 +72,10 @@ def link_commits(bugs: DataFrame, projects: DataFrame, commits: DataFrame) -> Da
         "repo", "commit_hash", *COMMIT_FACTS,
         F.explode(F.array_distinct(key_mentions(F.col("message")))).alias("mention"),
     )
-    return bug_repos.join(mentions, ["repo", "mention"], "inner").select(
-        "Project", "Key", "repo", "repo_pos", "commit_hash", *COMMIT_FACTS
+    return (
+        bug_repos.join(mentions, ["repo", "mention"], "inner")
+        .select("Project", "Key", "repo", "repo_pos", "commit_hash", *COMMIT_FACTS)
+        .dropDuplicates(["Key", "repo", "commit_hash"])
     )
 
 

@@ -29,10 +29,10 @@ _PY_COMMENTS = r"#[^\n]*"
 _TOKEN = r"[A-Za-z_$][A-Za-z0-9_$]*|\d+(?:\.\d+)?|\"\"|''|[^\sA-Za-z0-9_$]"
 _C_METHOD = (
     r"(?m)^[ \t]*(?:(?:public|private|protected|static|final|abstract|synchronized|native|def|func|function|override|inline|virtual)\s+)*"
-    r"(?:[\w<>\[\],.?*&:]+\s+)*[A-Za-z_$][\w$]*\s*\([^;{}()]*\)\s*(?:throws\s+[\w.,\s]+)?\{"
+    r"(?:[\w<>\[\],.?*&:]+\s+)*(?!(?:if|for|while|switch|catch|synchronized|return|new|else)\b)"
+    r"[A-Za-z_$][\w$]*\s*\([^;{}()]*\)\s*(?:throws\s+[\w.,\s]+)?\{"
 )
 _C_DECISIONS = r"\b(?:if|for|while|case|catch)\b|&&|\|\||\?"
-_C_NOT_METHODS = r"(?m)^[ \t]*(?:\}\s*)?(?:else\s+)?(?:if|for|while|switch|catch|synchronized)\s*\("
 _PY_METHOD = r"(?m)^[ \t]*(?:async[ \t]+)?def[ \t]+\w+"
 _PY_DECISIONS = r"\b(?:if|elif|for|while|except|and|or)\b"
 
@@ -59,8 +59,7 @@ def code_metric_columns(name: Column, source: Column):
     c_text = F.regexp_replace(F.regexp_replace(source, _C_COMMENTS, ""), _C_STRINGS, "\"\"")
     py_text = F.regexp_replace(F.regexp_replace(source, _PY_STRINGS, "\"\""), _PY_COMMENTS, "")
     text = F.when(c_like, c_text).when(python, py_text)
-    c_methods = F.greatest(_count(text, _C_METHOD) - _count(text, _C_NOT_METHODS), F.lit(0).cast("long"))
-    methods = F.when(c_like, c_methods).when(python, _count(text, _PY_METHOD))
+    methods = F.when(c_like, _count(text, _C_METHOD)).when(python, _count(text, _PY_METHOD))
     decisions = F.when(c_like, _count(text, _C_DECISIONS)).when(python, _count(text, _PY_DECISIONS))
     return [
         F.coalesce(methods, F.lit(0).cast("long")).alias("NoMethods"),

@@ -19,7 +19,7 @@ from fixlens.functions import files as ff
 from fixlens.functions.common import int_flag
 from fixlens.functions.lists import field_name
 from fixlens.operators import churn, issues, linking, metrics, words
-from fixlens.sources.tables import Tables, dedup_commits, split_fetches
+from fixlens.sources.tables import Tables, split_fetches
 
 DEFAULT_SINCE = datetime(2016, 1, 1, tzinfo=timezone.utc)
 DEFAULT_TO = datetime(2021, 1, 1, tzinfo=timezone.utc)
@@ -59,16 +59,16 @@ class BugFixStudy:
         )
 
     def materialize(self) -> "BugFixStudy":
-        """Checkpoint the sub-plans that several datasets share (selected bug
-        records, period commits, links), so that writing many datasets
-        computes them once. Checkpoints go to the session's checkpoint folder,
-        which cuts the lineage and survives lost executors."""
+        """Checkpoint the sub-plans that several datasets share (the selected
+        bug records and the links), so that writing many datasets computes
+        them once. Both are small next to the exports they come from.
+        Checkpoints go to the session's checkpoint folder, which cuts the
+        lineage and survives lost executors."""
         from fixlens.session import work_root
 
         if not self.extra.get("materialized"):
             work_root(self.issues.sparkSession)
             self.__dict__["bug_records"] = self.bug_records.checkpoint()
-            self.__dict__["commits"] = self.commits.checkpoint()
             self.__dict__["links"] = self.links.checkpoint()
             self.extra["materialized"] = True
         return self
@@ -128,22 +128,32 @@ class BugFixStudy:
 
     @cached_property
     def commits(self) -> DataFrame:
-        """Commits of the period, one row per (repo, commit_hash)."""
-        return dedup_commits(linking.commit_period_filter(self.commit_rows, self.since, self.to))
+        """Commit rows of the period as exported. Repeated rows are exact copies,
+        so they are not removed here: linking removes repeated links instead,
+        which never shuffles the whole commit log."""
+        return linking.commit_period_filter(self.commit_rows, self.since, self.to)
 
     @cached_property
     def links(self) -> DataFrame:
-        """Bug-commit links with the commits' facts (one row per Key, repo, commit)."""
+        """Bug-commit links with the commits' facts and message (one row per Key, repo, commit)."""
         return linking.link_commits(self.bugs, self.projects, self.commits)
 
     @cached_property
-    def commit_churn(self) -> DataFrame:
-        return churn.commit_churn(self.file_change_rows)
+    def linked_commits(self) -> DataFrame:
+        """The distinct (repo, commit_hash) of the links."""
+        return self.links.select("repo", "commit_hash").distinct()
 
     @cached_property
     def file_changes(self) -> DataFrame:
-        """One row per (repo, commit_hash, file_pos), line counts 0 where null."""
-        rows = self.file_change_rows.dropDuplicates(["repo", "commit_hash", "file_pos"])
+        """File changes of linked commits, one row per (repo, commit_hash, file_pos),
+        line counts 0 where null.
+
+        The export is first limited to the linked commits (a semi-join whose
+        small side adaptive execution broadcasts when its measured size
+        allows), so de-duplication and classification touch only those rows.
+        """
+        rows = self.file_change_rows.join(self.linked_commits, ["repo", "commit_hash"], "left_semi")
+        rows = rows.dropDuplicates(["repo", "commit_hash", "file_pos"])
         return rows.select(
             "repo", "commit_hash", "file_pos", "change_type", "old_path", "new_path",
             F.coalesce("added", F.lit(0).cast("long")).alias("added"),
@@ -151,10 +161,13 @@ class BugFixStudy:
             "source",
         )
 
+    @cached_property
+    def commit_churn(self) -> DataFrame:
+        """The 15 churn measures of each linked commit that changed files."""
+        return churn.commit_churn(self.file_changes)
+
     def message_pieces(self) -> DataFrame:
-        return self.links.select("Key", "repo", "commit_hash", "repo_pos", "commit_seq").join(
-            self.commits.select("repo", "commit_hash", "message"), ["repo", "commit_hash"], "inner"
-        )
+        return self.links.select("Key", "repo", "commit_hash", "repo_pos", "commit_seq", "message")
 
     @cached_property
     def commit_facts(self) -> DataFrame:
@@ -329,9 +342,7 @@ class BugFixStudy:
     @cached_property
     def commit_message_digests(self) -> DataFrame:
         """The digest of each linked commit's message, computed once per commit."""
-        linked = self.commits.select("repo", "commit_hash", "message").join(
-            self.links.select("repo", "commit_hash").distinct(), ["repo", "commit_hash"], "left_semi"
-        )
+        linked = self.links.select("repo", "commit_hash", "message").dropDuplicates(["repo", "commit_hash"])
         return words.top_words(
             linked, ["repo", "commit_hash"], F.col("message"), self.stopwords, self.lexicon, self.top_k,
             name="CommitMessageTopWords",
