@@ -122,7 +122,8 @@ class BugFixStudy:
 
     @property
     def bugs(self) -> DataFrame:
-        return self.issue_snapshot.select("Project", "Key")
+        """(Project, Key) of the selected bugs: the snapshot's keys, without its digests."""
+        return self.bug_records.select(F.col("project").alias("Project"), F.col("issue_key").alias("Key"))
 
     # --------------------------------------------------------------- commits
 
@@ -263,7 +264,16 @@ class BugFixStudy:
 
     @property
     def dataset_bugs(self) -> DataFrame:
-        return self.bug_fix_dataset.select("Project", "Manager", "Category", "Key")
+        """(Project, Manager, Category, Key) of the bug-fix dataset's bugs.
+
+        Every selected bug has one snapshot row and one commit summary, its
+        project is registered and its key unique, so these are the selected
+        bug records; the logs need no digest of the dataset to find them.
+        """
+        return self.bug_records.select(
+            F.col("project").alias("Project"), F.col("manager").alias("Manager"),
+            F.col("category").alias("Category"), F.col("issue_key").alias("Key"),
+        )
 
     # ------------------------------------------------------------------ logs
 

@@ -49,13 +49,51 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, columns
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
 
 
-def write_dataset(df: DataFrame, out: str, name: str, partition: str = "Project") -> DataFrame:
-    """Write one dataset under ``out/name`` and return it as stored."""
+def write_dataset(df: DataFrame, out: str, name: str, partition: str = "Project", scope: DataFrame = None) -> DataFrame:
+    """Write one dataset under ``out/name`` and return it as stored.
+
+    Partitions the rows fall in are replaced; others are left alone.
+    ``scope``, one column of partition values, names the partitions this run
+    recomputes: those of them that get no row now are overwritten with an
+    empty result, so rows of an earlier run cannot outlive a refresh. Only
+    partitions that already exist are considered; the list is short (one
+    value per project).
+    """
     path = f"{out}/{name}"
     write_partitioned(df, path, partition)
+    if scope is not None:
+        _empty_stale_partitions(df, path, partition, scope)
     return read_partitioned(df.sparkSession, path, _partitioned_schema(df, partition), df.columns, partition)
 
 
+def _partition_values(spark: SparkSession, path: str, partition: str) -> set:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return set()
+    prefix = f"{partition}="
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    return {
+        unescape(st.getPath().getName()[len(prefix):])
+        for st in fs.listStatus(root)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    }
+
+
+def _empty_stale_partitions(df: DataFrame, path: str, partition: str, scope: DataFrame) -> None:
+    spark = df.sparkSession
+    stored = _partition_values(spark, path, partition)
+    if not stored:
+        return
+    live = {r[0] for r in df.select(partition).distinct().collect()}
+    wanted = {r[0] for r in scope.distinct().collect()}
+    empty = df.where(F.lit(False)).drop(partition)
+    for value in sorted((stored & wanted) - live):
+        escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        empty.write.mode("overwrite").parquet(f"{path}/{partition}={escape(value)}")
+
+
 def read_dataset(spark: SparkSession, out: str, name: str, columns) -> DataFrame:
     return spark.read.option("basePath", f"{out}/{name}").parquet(f"{out}/{name}").select(*columns)
 
@@ -71,16 +109,31 @@ def write_audit(audit: DataFrame, out: str, name: str) -> DataFrame:
     return write_dataset(audit, out, name)
 
 
+def _registered(study) -> DataFrame:
+    return study.projects.select(F.col("jira_name").alias("Project"))
+
+
 def write_bug_fix(study, out: str) -> DataFrame:
     """Store the issue snapshot, the commit summary and the bug-fix dataset, each
-    partitioned by project, and the cleaning audit; return the stored dataset."""
+    partitioned by project, and the cleaning audit; return the stored dataset.
+
+    The dataset and the audit are built from the stored snapshot and summary,
+    so their digests and aggregates are computed once, and the written
+    tables cut the lineage.
+    """
     from fixlens.plans import audits
 
     study.materialize()
-    write_dataset(study.issue_snapshot, out, "issue-snapshot")
-    summary = study.commit_summary_with_project
-    write_dataset(summary, out, "commit-summary")
-    stored = write_dataset(study.bug_fix_dataset, out, "bug-fix")
+    scope = _registered(study)
+    snapshot = write_dataset(study.issue_snapshot, out, "issue-snapshot", scope=scope)
+    summary = write_dataset(study.commit_summary_with_project, out, "commit-summary", scope=scope)
+    study.__dict__["issue_snapshot"] = snapshot
+    study.__dict__["commit_summary_with_project"] = summary
+    study.__dict__["commit_summary"] = summary.select(*schemas.COMMIT_SUMMARY_COLUMNS)
+    for name in ("issue_commit_merge", "bug_fix_dataset"):
+        study.__dict__.pop(name, None)
+    stored = write_dataset(study.bug_fix_dataset, out, "bug-fix", scope=scope)
+    study.__dict__["bug_fix_dataset"] = stored
     write_audit(audits.cleaning_audit(study), out, "cleaning-audit")
     return stored
 
@@ -92,9 +145,9 @@ def write_all_datasets(study, out: str) -> DataFrame:
     study.materialize()
     stored = {
         "bug-fix": write_bug_fix(study, out),
-        "changelog": write_dataset(study.change_log.select(*schemas.CHANGE_LOG_COLUMNS), out, "changelog"),
-        "comment-log": write_dataset(study.comment_log.select(*schemas.COMMENT_LOG_COLUMNS), out, "comment-log"),
-        "commit-log": write_dataset(study.commit_log.select(*schemas.COMMIT_LOG_COLUMNS), out, "commit-log"),
+        "changelog": write_dataset(study.change_log.select(*schemas.CHANGE_LOG_COLUMNS), out, "changelog", scope=_registered(study)),
+        "comment-log": write_dataset(study.comment_log.select(*schemas.COMMENT_LOG_COLUMNS), out, "comment-log", scope=_registered(study)),
+        "commit-log": write_dataset(study.commit_log.select(*schemas.COMMIT_LOG_COLUMNS), out, "commit-log", scope=_registered(study)),
     }
     write_audit(audits.link_audit(study), out, "link-audit")
     report = None

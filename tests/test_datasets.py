@@ -85,7 +85,21 @@ def test_snapshot_text_survives_a_double_append(spark, st, tmp_path):
     assert not diff(spark_rows(back), spark_rows(st.bug_fix_dataset))
 
 
-def test_refresh_drops_bugs_the_new_period_does_not_select(spark, medium_dir):
-    refreshed = jobs.bug_fix_refresh(spark, medium_dir, first_to="2021-01-01", since="2018-07-01")
-    direct = BugFixStudy.from_tables(Tables(spark, medium_dir), since="2018-07-01").bug_fix_dataset
-    assert not diff(spark_rows(refreshed), spark_rows(direct))
+def test_refresh_drops_bugs_the_new_period_does_not_select(spark, medium_dir, tmp_path):
+    from fixlens.plans import storage
+
+    out = str(tmp_path / "stored")
+    broad = BugFixStudy.from_tables(Tables(spark, medium_dir))
+    narrow = BugFixStudy.from_tables(Tables(spark, medium_dir), since="2020-06-01")
+    storage.write_all_datasets(broad, out)
+    storage.write_all_datasets(narrow, out)
+    fresh = BugFixStudy.from_tables(Tables(spark, medium_dir), since="2020-06-01")
+    emptied = broad.bugs.select("Project").distinct().subtract(fresh.bugs.select("Project").distinct()).count()
+    assert emptied > 0
+    for name, columns, want in (
+        ("bug-fix", schemas.BUG_FIX_COLUMNS, fresh.bug_fix_dataset),
+        ("comment-log", schemas.COMMENT_LOG_COLUMNS, fresh.comment_log.select(*schemas.COMMENT_LOG_COLUMNS)),
+        ("changelog", schemas.CHANGE_LOG_COLUMNS, fresh.change_log.select(*schemas.CHANGE_LOG_COLUMNS)),
+    ):
+        stored = storage.read_dataset(spark, out, name, columns)
+        assert not diff(spark_rows(stored), spark_rows(want)), name
