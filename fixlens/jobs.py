@@ -25,7 +25,9 @@ from fixlens.sources.tables import Tables
 
 
 def study(spark: SparkSession, data_dir: str, since=DEFAULT_SINCE, to=DEFAULT_TO) -> BugFixStudy:
-    return BugFixStudy.from_tables(Tables(spark, data_dir), since, to)
+    """The bug-fix study of a data folder. Its selected bug records and links,
+    which most plans use in several branches, are checkpointed on first use."""
+    return BugFixStudy.from_tables(Tables(spark, data_dir), since, to, checkpoint_shared=True)
 
 
 def _latest(spark, data_dir) -> DataFrame:

@@ -41,6 +41,7 @@ class BugFixStudy:
     since: datetime = DEFAULT_SINCE
     to: datetime = DEFAULT_TO
     top_k: int = words.TOP_K
+    checkpoint_shared: bool = False
     extra: dict = field(default_factory=dict)
 
     @classmethod
@@ -68,17 +69,26 @@ class BugFixStudy:
 
         if not self.extra.get("materialized"):
             work_root(self.issues.sparkSession)
-            self.__dict__["bug_records"] = self.bug_records.checkpoint()
-            self.__dict__["links"] = self.links.checkpoint()
+            self.checkpoint_shared = True
+            _ = (self.bug_records, self.links)
             self.extra["materialized"] = True
         return self
 
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """A sub-plan used by several branches: checkpointed when the study asks for it."""
+        if not self.checkpoint_shared:
+            return df
+        from fixlens.session import work_root
+
+        work_root(df.sparkSession)
+        return df.checkpoint()
+
     # ------------------------------------------------------------------ bugs
 
     @cached_property
     def bug_records(self) -> DataFrame:
         """The latest record of every bug fixed in the period, with registry facts."""
-        return issues.select_fixed_bugs(self.issues, self.projects, self.since, self.to)
+        return self._shared(issues.select_fixed_bugs(self.issues, self.projects, self.since, self.to))
 
     @cached_property
     def issue_snapshot(self) -> DataFrame:
@@ -137,7 +147,7 @@ class BugFixStudy:
     @cached_property
     def links(self) -> DataFrame:
         """Bug-commit links with the commits' facts and message (one row per Key, repo, commit)."""
-        return linking.link_commits(self.bugs, self.projects, self.commits)
+        return self._shared(linking.link_commits(self.bugs, self.projects, self.commits))
 
     @cached_property
     def linked_commits(self) -> DataFrame:
