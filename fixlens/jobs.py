@@ -544,3 +544,13 @@ def commit_link_stream(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     return stream_commit_links(
         spark, st, tables.table_path(data_dir, "commits"), storage.fresh_folder(spark, "commit-link-stream")
     )
+
+
+def reopened_bugs(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Per project: fixed bugs, how many were reopened on the way, and how often."""
+    return analytics.reopened_bugs(study(spark, data_dir, since, to))
+
+
+def first_response_time(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Per fixed bug: who answered the report first and after how many days."""
+    return analytics.first_response_time(study(spark, data_dir, since, to))

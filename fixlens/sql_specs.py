@@ -615,3 +615,27 @@ SELECT project, status, count(*) AS issues FROM latest GROUP BY project, status"
 ISSUE_EXPORT_UPSERT = LATEST_ISSUE_PER_KEY
 
 COMMIT_LINK_STREAM = COMMIT_ISSUE_LINK
+
+REOPENED_BUGS = f"""WITH {CHANGE_LOG_CTES},
+done AS (
+  SELECT *, coalesce(lower({_strip('"From"')}) IN ('resolved', 'closed'), false) AS from_done,
+            coalesce(lower({_strip('"To"')}) IN ('resolved', 'closed'), false) AS to_done
+  FROM change_log WHERE Field = 'Status'),
+per AS (SELECT Project, count(*) AS reopens, count(DISTINCT Key) AS reopened_bugs FROM done
+        WHERE from_done AND NOT to_done GROUP BY Project),
+bugs AS (SELECT Project, count(*) AS bugs FROM bfd GROUP BY Project)
+SELECT b.Project, b.bugs, coalesce(p.reopened_bugs, 0) AS reopened_bugs, coalesce(p.reopens, 0) AS reopens,
+       coalesce(p.reopened_bugs, 0) / b.bugs AS reopened_share
+FROM bugs b LEFT JOIN per p USING (Project)"""
+
+FIRST_RESPONSE_TIME = f"""WITH {DATASET_CTES},
+cm AS (
+  SELECT b.Key, b.CreationDate, r.reporter, u.c.author AS author, u.c.created AS created, u.pos
+  FROM bfd b JOIN latest r ON r.issue_key = b.Key,
+  LATERAL (SELECT unnest(r.comments) AS c, generate_subscripts(r.comments, 1) AS pos) u),
+firsts AS (
+  SELECT * FROM cm WHERE author IS NOT NULL AND created IS NOT NULL AND (reporter IS NULL OR author <> reporter)
+  QUALIFY row_number() OVER (PARTITION BY Key ORDER BY created, pos) = 1)
+SELECT b.Key, f.author AS responder, f.created AS first_response_at,
+       (epoch_us(f.created) - epoch_us(b.CreationDate)) / 86400000000.0 AS days_to_first_response
+FROM bfd b LEFT JOIN firsts f USING (Key)"""
