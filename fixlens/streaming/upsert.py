@@ -6,6 +6,8 @@ keys fall in: it merges the stored rows of those buckets with the batch and
 keeps, per key, the greatest ``exported_at`` (copies collapse, older records
 never win), then counts the merged rows by (project, status).
 
+Only the folders of the touched buckets are read (their ids, at most
+``BUCKETS`` small numbers, are the only values that reach the driver).
 Buckets are versioned by batch: batch ``N`` writes ``v=N/bucket=B`` for the
 buckets it touches and never modifies older versions, so a stop in the
 middle of a write cannot lose stored rows. A replayed batch reads only
@@ -62,12 +64,13 @@ class VersionedBuckets:
                     out.setdefault(int(bname[7:]), []).append(version)
         return {b: sorted(v) for b, v in out.items()}
 
-    def read(self, before: int = None) -> DataFrame:
-        """Current rows: per bucket, the rows of its greatest version (below ``before`` if given)."""
+    def read(self, before: int = None, buckets=None) -> DataFrame:
+        """Current rows: per bucket, the rows of its greatest version (below ``before`` if
+        given), of all buckets or only of ``buckets``."""
         chosen = {}
         for bucket, vs in self.versions().items():
             vs = [v for v in vs if before is None or v < before]
-            if vs:
+            if vs and (buckets is None or bucket in buckets):
                 chosen[bucket] = vs[-1]
         if not chosen:
             return self.spark.createDataFrame([], self.schema)
@@ -117,9 +120,8 @@ class IssueTable:
         self.table.drop_superseded(batch_id - 1)
         self.counts.drop_superseded(batch_id - 1)
         incoming = batch.withColumn("bucket", bucket_of(F.col("issue_key")))
-        touched = incoming.select("bucket").distinct()
-        stored = self.table.read(before=batch_id).withColumn("bucket", bucket_of(F.col("issue_key")))
-        stored = stored.join(touched, "bucket", "left_semi")
+        touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
+        stored = self.table.read(before=batch_id, buckets=touched).withColumn("bucket", bucket_of(F.col("issue_key")))
         merged = latest_issue_per_key(incoming.unionByName(stored), schemas.ISSUES.fieldNames() + ["bucket"])
         self.table.write(merged, batch_id)
         written = self.spark.read.schema(schemas.ISSUES).parquet(f"{self.table.root}/v={batch_id}")
