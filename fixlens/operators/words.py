@@ -120,40 +120,34 @@ def top_words(df: DataFrame, key_cols, text: Column, stopwords=None, lexicon=Non
 def ordered_pieces_digest(pieces: DataFrame, group_cols, order_cols, text: str, stopwords=None, lexicon=None, k: int = TOP_K) -> DataFrame:
     """Digest per group of the group's text pieces joined by newlines in ``order_cols`` order.
 
-    The joined text is never built for a whole group. Newlines separate
-    tokens, so pieces are tokenized where they lie and positions are
-    (piece order, token position). Only a code block left open at the end of
-    a piece can reach into later pieces; from the first such piece on, a
-    group's pieces are joined and digested as one text, which is exact
-    because the scan state is 'outside a block' before it.
+    The joined text is never built. Newlines separate tokens, so pieces are
+    tokenized where they lie and positions are (piece order, token
+    position). Only a code block left open at the end of a piece can reach
+    into later pieces; from the first such piece of a group on, the group's
+    pieces are scanned in order by :func:`fixlens.operators.code_blocks.scan_tokens`,
+    which follows blocks across pieces without holding more than one piece.
+    Before that piece the scan state is 'outside a block', so the split is exact.
 
     Returns ``group_cols`` and ``digest`` for groups with at least one
     surviving word; callers give other groups their own default ('').
     """
-    order = F.struct(*order_cols)
+    from fixlens.operators.code_blocks import scan_tokens
+
+    group_cols, order_cols = list(group_cols), list(order_cols)
     base = pieces.where(F.col(text).isNotNull()).select(
-        *group_cols, order.alias("_ord"), F.lower(F.col(text)).alias("_low")
-    ).withColumn("_stripped", F.regexp_replace("_low", CODE_BLOCK, ""))
+        *group_cols, *order_cols, F.lower(F.col(text)).alias("_low")
+    ).withColumn("_ord", F.struct(*order_cols)).withColumn("_stripped", F.regexp_replace("_low", CODE_BLOCK, ""))
     open_block = F.contains(F.col("_stripped"), F.lit("{code"))
     tails = base.where(open_block).groupBy(*group_cols).agg(F.min("_ord").alias("_tail"))
-    marked = base.join(tails, list(group_cols), "left")
+    marked = base.join(tails, group_cols, "left")
     regular = marked.where(F.col("_tail").isNull() | (F.col("_ord") < F.col("_tail"))).select(
-        *group_cols, F.col("_ord"), F.col("_stripped").alias("_text")
-    )
-    tail_text = F.array_join(
-        F.transform(F.sort_array(F.collect_list(F.struct("_ord", "_low"))), lambda p: p["_low"]), "\n"
+        *group_cols, "_ord", F.posexplode(word_tokens(F.col("_stripped"))).alias("_p", "token")
     )
-    irregular = (
-        marked.where(F.col("_ord") >= F.col("_tail"))
-        .groupBy(*group_cols, "_tail")
-        .agg(tail_text.alias("_joined"))
-        .select(*group_cols, F.col("_tail").alias("_ord"), F.regexp_replace("_joined", CODE_BLOCK, "").alias("_text"))
+    scanned = scan_tokens(marked.where(F.col("_ord") >= F.col("_tail")), group_cols, order_cols, "_low").select(
+        *group_cols, F.struct(*order_cols).alias("_ord"), "_p", "token"
     )
-    texts = regular.unionByName(irregular)
-    tokens = texts.select(
-        *group_cols, "_ord", F.posexplode(word_tokens(F.col("_text"))).alias("_p", "token")
-    ).select(*group_cols, "token", F.struct("_ord", "_p").alias("_tp"))
-    tf = term_frequency(dictionary_tokens(tokens, stopwords, lexicon), list(group_cols), "_tp")
+    tokens = regular.unionByName(scanned).select(*group_cols, "token", F.struct("_ord", "_p").alias("_tp"))
+    tf = term_frequency(dictionary_tokens(tokens, stopwords, lexicon), group_cols, "_tp")
     return tf.groupBy(*group_cols).agg(
         render_word_counts(_ranked(F.collect_list(_rank_key()), k)).alias("digest")
     )
