@@ -10,9 +10,12 @@ Pieces whose blocks all close inside them are tokenized where they lie. From
 the first piece of a group that leaves a block open, this module scans the
 group's pieces in order instead: the pieces are hash-partitioned by group and
 sorted, and an Arrow-batched ``mapInPandas`` runs the block state machine
-piece by piece and emits the surviving tokens with their positions. It keeps
-only the current piece and one token in memory: the last word before a
-block, which may fuse with the first word after it. Words inside a block
+piece by piece. Only pieces holding '{code' or '}' can change the state, so
+only they send their text and get their surviving tokens back; every other
+piece sends its position and gets a label (kept, or inside a block), and is
+tokenized in the JVM. The scanner keeps only the current piece and one token
+in memory: the last word before a block, which may fuse with the first word
+after it. Words inside a block
 that has not closed yet are emitted marked with the block's number, and the
 group's last block is confirmed with a marker row when the group ends inside
 it; the other marked words are dropped by a semi-join. A group is scanned by
@@ -84,6 +87,16 @@ class BlockScanner:
             self.emit(order, counter[0], m.group(), self.block)
             counter[0] += 1
 
+    def plain(self, order, label):
+        """A piece without '{code' or '}': it cannot change the state. Outside a
+        block it is kept; inside one it is kept only if the block never closes.
+        ``label(order, block)`` records which (block None means kept)."""
+        if self.mode == OUTSIDE:
+            self._flush_pending()
+            label(order, None)
+        else:
+            label(order, self.block)
+
     def piece(self, text, order):
         counter = [0]
         i, glued = 0, False
@@ -126,9 +139,12 @@ class BlockScanner:
         self.reset()
 
 
-def scan_tokens(pieces: DataFrame, group_cols, order_cols, text: str) -> DataFrame:
+def scan_tokens(pieces: DataFrame, group_cols, order_cols, text: str, tokenize) -> DataFrame:
     """Surviving word tokens of each group's ordered pieces (already lower-cased).
 
+    Only pieces holding '{code' or '}' send their text to the scanner; the
+    others send their position and get back a label, and ``tokenize`` (a
+    Column function from text to an array of words) splits them in the JVM.
     Returns ``group_cols``, ``order_cols``, ``_p`` (token number within its
     piece) and ``token``.
     """
@@ -137,7 +153,7 @@ def scan_tokens(pieces: DataFrame, group_cols, order_cols, text: str) -> DataFra
     out_schema = StructType(
         [StructField(c, fields[c].dataType, True) for c in group_cols + order_cols]
         + [StructField("_p", IntegerType(), True), StructField("token", StringType(), True),
-           StructField("_block", LongType(), True)]
+           StructField("_block", LongType(), True), StructField("_kind", StringType(), True)]
     )
     names = out_schema.fieldNames()
 
@@ -147,10 +163,13 @@ def scan_tokens(pieces: DataFrame, group_cols, order_cols, text: str) -> DataFra
         rows, current, key = [], None, None
 
         def emit(order, pos, token, block):
-            rows.append((*key, *order, pos, token, block))
+            rows.append((*key, *order, pos, token, block, "token"))
 
         def marker(block):
-            rows.append((*key, *([None] * len(order_cols)), None, None, block))
+            rows.append((*key, *([None] * len(order_cols)), None, None, block, "confirm"))
+
+        def label(order, block):
+            rows.append((*key, *order, None, None, block, "plain"))
 
         scanner = BlockScanner(emit)
         ng, no = len(group_cols), len(order_cols)
@@ -162,7 +181,10 @@ def scan_tokens(pieces: DataFrame, group_cols, order_cols, text: str) -> DataFra
                     if current is not None:
                         scanner.finish(marker)
                     current, key = group, group
-                scanner.piece(values[-1] or "", values[ng:ng + no])
+                if values[-1] is None:
+                    scanner.plain(values[ng:ng + no], label)
+                else:
+                    scanner.piece(values[-1], values[ng:ng + no])
             if rows:
                 yield pd.DataFrame(rows, columns=names)
                 rows.clear()
@@ -171,14 +193,20 @@ def scan_tokens(pieces: DataFrame, group_cols, order_cols, text: str) -> DataFra
         if rows:
             yield pd.DataFrame(rows, columns=names)
 
+    event = F.contains(F.col(text), F.lit(OPEN)) | F.contains(F.col(text), F.lit(BRACE))
     ordered = (
-        pieces.select(*group_cols, *order_cols, text)
+        pieces.select(*group_cols, *order_cols, F.when(event, F.col(text)).alias(text))
         .repartition(*group_cols)
         .sortWithinPartitions(*group_cols, *order_cols)
     )
     scanned = ordered.mapInPandas(run, out_schema)
-    tokens = scanned.where(F.col("token").isNotNull())
-    confirmed = scanned.where(F.col("token").isNull()).select(*group_cols, "_block")
+    confirmed = scanned.where(F.col("_kind") == "confirm").select(*group_cols, "_block")
+    labels = scanned.where(F.col("_kind") == "plain").select(*group_cols, *order_cols, "_block")
+    plain = labels.join(pieces.select(*group_cols, *order_cols, text), group_cols + order_cols, "inner").select(
+        *group_cols, *order_cols, "_block", F.posexplode(tokenize(F.col(text))).alias("_p", "token")
+    )
+    tokens = scanned.where(F.col("_kind") == "token").select(*group_cols, *order_cols, "_block", "_p", "token")
+    tokens = tokens.unionByName(plain)
     kept = tokens.where(F.col("_block").isNull()).unionByName(
         tokens.where(F.col("_block").isNotNull()).join(confirmed, group_cols + ["_block"], "left_semi")
     )

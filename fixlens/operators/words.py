@@ -143,7 +143,9 @@ def ordered_pieces_digest(pieces: DataFrame, group_cols, order_cols, text: str,
     regular = marked.where(F.col("_tail").isNull() | (F.col("_ord") < F.col("_tail"))).select(
         *group_cols, "_ord", F.posexplode(word_tokens(F.col("_stripped"))).alias("_p", "token")
     )
-    scanned = scan_tokens(marked.where(F.col("_ord") >= F.col("_tail")), group_cols, order_cols, "_low").select(
+    scanned = scan_tokens(
+        marked.where(F.col("_ord") >= F.col("_tail")), group_cols, order_cols, "_low", word_tokens
+    ).select(
         *group_cols, F.struct(*order_cols).alias("_ord"), "_p", "token"
     )
     tokens = regular.unionByName(scanned).select(*group_cols, "token", F.struct("_ord", "_p").alias("_tp"))
