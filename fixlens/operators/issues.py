@@ -177,15 +177,19 @@ def latest_fetch_per_key(accepted_fetches: DataFrame) -> DataFrame:
     ).select("issue_key", *[F.col(f"_f.{c}") for c in cols])
 
 
-def history_unnest(fetches: DataFrame) -> DataFrame:
-    """One row per item of each history: positions, history author and time, item values."""
+def history_unnest(fetches: DataFrame, keep=()) -> DataFrame:
+    """One row per item of each history: positions, history author and time, item values.
+
+    ``keep`` names further columns of ``fetches`` to carry onto every item.
+    """
+    keep = list(keep)
     histories = fetches.select(
-        "issue_id", "issue_key", F.posexplode("histories").alias("history_pos", "h")
+        "issue_id", "issue_key", *keep, F.posexplode("histories").alias("history_pos", "h")
     )
     return histories.select(
-        "issue_id", "issue_key", "history_pos", "h.author", "h.created",
+        "issue_id", "issue_key", *keep, "history_pos", "h.author", "h.created",
         F.posexplode("h.items").alias("item_pos", "i"),
     ).select(
         "issue_id", "issue_key", "history_pos", "item_pos", "author", "created",
-        "i.field", "i.from_value", "i.to_value",
+        "i.field", "i.from_value", "i.to_value", *keep,
     )

@@ -324,9 +324,7 @@ class BugFixStudy:
         latest = matched.groupBy("issue_key", "Project", "Manager", "Category").agg(
             F.max_by(F.struct("issue_id", "histories"), "fetched_at").alias("_f")
         ).select("issue_key", "Project", "Manager", "Category", "_f.issue_id", "_f.histories")
-        return issues.history_unnest(latest).join(
-            latest.select("issue_key", "Project", "Manager", "Category"), "issue_key", "inner"
-        )
+        return issues.history_unnest(latest, keep=("Project", "Manager", "Category"))
 
     @cached_property
     def change_log(self) -> DataFrame:
