@@ -36,8 +36,15 @@ def _partitioned_schema(df: DataFrame, partition: str) -> StructType:
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str = "Project") -> None:
+    """Replace the partitions ``df`` has rows for; leave the others alone.
+
+    Rows are rebalanced on the partition column first, so each project's
+    rows land in few tasks (few files per project), while adaptive execution
+    splits a very large project over several tasks instead of one.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
