@@ -170,13 +170,6 @@ def latest_fetch_per_issue(accepted_fetches: DataFrame) -> DataFrame:
     ).select("issue_id", *[F.col(f"_f.{c}") for c in cols])
 
 
-def latest_fetch_per_key(accepted_fetches: DataFrame) -> DataFrame:
-    cols = [c for c in accepted_fetches.columns if c != "issue_key"]
-    return accepted_fetches.groupBy("issue_key").agg(
-        F.max_by(F.struct(*cols), "fetched_at").alias("_f")
-    ).select("issue_key", *[F.col(f"_f.{c}") for c in cols])
-
-
 def history_unnest(fetches: DataFrame, keep=()) -> DataFrame:
     """One row per item of each history: positions, history author and time, item values.
 

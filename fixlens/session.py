@@ -60,7 +60,3 @@ def work_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
-
-
-def same_partitions_config(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
