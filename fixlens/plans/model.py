@@ -63,7 +63,7 @@ def effort_features(dataset: DataFrame) -> DataFrame:
 REGULARISATION = [0.1, 1.0, 10.0, 100.0, 1000.0]
 
 
-def effort_pipeline(reg: float = 1.0) -> Pipeline:
+def effort_learner(reg: float = 1.0) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="priority", outputCol="priority_ix", handleInvalid="keep"),
         OneHotEncoder(inputCols=["priority_ix"], outputCols=["priority_vec"], handleInvalid="keep"),
@@ -78,7 +78,7 @@ def effort_pipeline(reg: float = 1.0) -> Pipeline:
 def fix_effort_predictions(study) -> DataFrame:
     """Fit on the training bugs; return every bug's label, prediction and split."""
     features = effort_features(study.bug_fix_dataset).where(F.col("label").isNotNull())
-    pipeline = effort_pipeline()
+    pipeline = effort_learner()
     ridge = pipeline.getStages()[-1]
     search = TrainValidationSplit(
         estimator=pipeline,

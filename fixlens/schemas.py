@@ -1,7 +1,7 @@
 """Explicit schemas of the input tables and of the output datasets.
 
 Inputs are always read with these schemas, never inferred. Output column
-names and their order are part of the datasets' contract with their users.
+names and their order are part of what the datasets promise their users.
 """
 
 from pyspark.sql.types import (
