@@ -554,3 +554,8 @@ def reopened_bugs(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
 def first_response_time(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     """Per fixed bug: who answered the report first and after how many days."""
     return analytics.first_response_time(study(spark, data_dir, since, to))
+
+
+def fix_commit_lead_time(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Per repository and merge flag: days from fix commits to their bugs' resolution."""
+    return analytics.fix_commit_lead_time(study(spark, data_dir, since, to))

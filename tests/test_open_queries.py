@@ -124,3 +124,24 @@ def test_scans_push_filters_and_prune_columns(spark, small_dir):
     plan = _plan(jobs.commit_period_filter(spark, small_dir))
     assert "PushedFilters: [IsNotNull(committer_ts)" in plan
     assert "ReadSchema: struct<commit_hash:string,repo:string,committer_ts:timestamp>" in plan
+
+
+def test_fix_commit_lead_time_against_exact_ranks(spark, medium_dir):
+    from fixlens.plans.datasets import BugFixStudy
+    from fixlens.sources.tables import Tables
+
+    st = BugFixStudy.from_tables(Tables(spark, medium_dir))
+    resolved = {r.issue_key: r.resolved for r in st.bug_records.select("issue_key", "resolved").collect()}
+    values = {}
+    for r in st.links.select("Key", "repo", "is_merge", "committer_ts").collect():
+        days = (resolved[r.Key] - r.committer_ts).total_seconds() / 86400
+        values.setdefault((r.repo, r.is_merge), []).append(days)
+    got = jobs.fix_commit_lead_time(spark, medium_dir).collect()
+    assert {(r.repo, r.is_merge) for r in got} == set(values)
+    for r in got:
+        xs = sorted(values[(r.repo, r.is_merge)])
+        n = len(xs)
+        assert r.commits == n and abs(r.mean_days - sum(xs) / n) < 1e-6
+        for q, v in ((0.5, r.p50_days), (0.9, r.p90_days)):
+            ranks = [i + 1 for i, x in enumerate(xs) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
