@@ -52,10 +52,8 @@ def work_root(spark: SparkSession) -> str:
         return os.path.dirname(current.rstrip("/"))
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="fixlens-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    sc.setCheckpointDir(folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fixlens-"))
+    return os.path.dirname(sc.getCheckpointDir().rstrip("/"))
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
