@@ -1,12 +1,11 @@
 """Shared fixtures: one local Spark session for the whole run and the test-data folders.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR. The
-session's checkpoint folder is a fresh folder under /tmp, set only because a
-local test session has none.
+session's checkpoint folder is whatever the installation configures; a local
+session without one gets a private folder from the library.
 """
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -16,7 +15,6 @@ from compare import data_root
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="fixlens-tests-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[4]")
         .config("spark.sql.shuffle.partitions", "4")
@@ -24,7 +22,6 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
