@@ -14,13 +14,17 @@ If two documents are similar enough, they share a token of the prefix of either.
 
 If all prefix tokens that two similar documents share are frequent, both have
 combinations; so no link is lost. Candidates are verified on their whole sets.
+
+Thousands of near copies can share a combination. They are compared with one of them
+only, the lead. What is similar to the lead is connected. Another document can only be similar to one that
+differs from the lead in the same tokens; so these few differences are indexed, and documents that share one are compared.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixlens.llm.blocks import mix, shingles, text_blocks, words
@@ -111,32 +115,62 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _members(index: DataFrame) -> DataFrame:
-    """Index rows (key, content, n) whose key has two different contents at least, with the key's
-    least content as ``lead`` and its number of rows."""
+    """Index rows (key, content, n) whose key has two different contents at least, with the key's number of ``rows``."""
     shared = index.groupBy("key").agg(
-        F.min("content").alias("lead"), F.max("content").alias("last"), F.count(F.lit(1)).alias("rows")
-    ).where("lead != last").drop("last")
+        F.min("content").alias("first"), F.max("content").alias("last"), F.count(F.lit(1)).alias("rows")
+    ).where("first != last").drop("first", "last")
     return index.join(shared, "key").distinct()
 
 
+def _leads(combined: DataFrame) -> DataFrame:
+    """Pairs (src, dst) of each content and the leads of its combinations.
+
+    The lead is the content whose combinations most others share, so that of a family of near
+    copies, one with few changes leads all combinations.
+    """
+    shares = combined.groupBy("content").agg(F.sum("rows").alias("shares"))
+    rated = combined.select("key", "content").join(shares, "content")
+    leads = rated.groupBy("key").agg(F.max(F.struct("shares", "content"))["content"].alias("dst"))
+    return combined.select("key", F.col("content").alias("src")).join(leads, "key").where("src != dst").select("src", "dst").distinct()
+
+
 def _near(a: str, b: str, percent: int) -> Column:
     """Sets of these sizes can be similar."""
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (src, dst) of contents whose whole sets are similar."""
+def _most_apart(n: int, percent: int) -> int:
+    """In how many tokens a set of n and a similar one differ at most."""
+    return (n + 100 * n // percent) * (100 - percent) // (100 + percent)
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (src, dst) of contents with ``similar``, the size of both, in how many tokens they differ (``apart``), and the
+    first of these: those that only ``src`` has (``more``), then those that it lacks (``less``). No similar
+    set of ``src`` that differs from ``dst`` in the same tokens can miss all of these."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
+            similar, sizes, apart, more, less = [], [], [], [], []
             for x, y in zip(batch.column(2), batch.column(3), strict=True):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
+                own, other = np.setdiff1d(x, y, assume_unique=True), np.setdiff1d(y, x, assume_unique=True)
+                both = len(x) - len(own)
+                first = _most_apart(len(x), percent) + 1
+                similar.append(100 * both >= percent * (len(x) + len(other)))
+                sizes.append((len(x), len(y)))
+                apart.append(len(own) + len(other))
+                more.append(own[:first])
+                less.append(other[:max(0, first - len(own))])
+            n_src, n_dst = np.array(sizes, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array(similar, pa.bool_()), pa.array(n_src), pa.array(n_dst),
+                pa.array(apart, pa.int64()), _lists(more), _lists(less),
+            ], ["src", "dst", "similar", "n_src", "n_dst", "apart", "more", "less"])
 
     both = pairs.join(sets.toDF("src", "x"), "src").join(sets.toDF("dst", "y"), "dst")
-    return both.select("src", "dst", "x", "y").mapInArrow(run, "src long, dst long")
+    return both.select("src", "dst", "x", "y").mapInArrow(
+        run, "src long, dst long, similar boolean, n_src long, n_dst long, apart long, more array<long>, less array<long>"
+    )
 
 
 def _token_sets(docs: DataFrame, needed: DataFrame, size: int) -> DataFrame:
@@ -175,48 +209,52 @@ def similar_groups(
     frequent = singles.where(F.col("rows") > RARE).select("content").distinct()
     extended = some.join(frequent, "content", "left_semi")
     combined = keep(_members(extended.select(F.explode("combinations").alias("key"), "content", "n")), "ngram-combinations")
+    to_lead = keep(_leads(combined), "ngram-leads")
 
     left, right = (rare.toDF("key", f"content_{s}", f"n_{s}") for s in "ab")
     pairs = left.join(right, "key").where("content_a < content_b").where(_near("n_a", "n_b", percent))
-    pairs = pairs.select(F.col("content_a").alias("dst"), F.col("content_b").alias("src")).union(
-        combined.where("content != lead").select(F.col("lead").alias("dst"), F.col("content").alias("src"))
-    ).distinct()
+    pairs = pairs.select(F.col("content_b").alias("src"), F.col("content_a").alias("dst")).union(to_lead).distinct()
     ids = some.groupBy("content").agg(F.min("id").alias("id"))
-    links, leads = None, 1
-    while True:
-        pairs = keep(pairs, "ngram-candidates")
+
+    def compare(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = keep(pairs, f"{name}-pairs")
         needed = ids.join(pairs.select(F.explode(F.array("src", "dst")).alias("content")).distinct(), "content", "left_semi")
-        sets = keep(_token_sets(docs, needed.select("id"), size), "ngram-sets")
-        found = keep(_verified(pairs, sets, percent), "ngram-links")
-        links = found if links is None else links.unionByName(found)
+        return keep(_compared(pairs, keep(_token_sets(docs, needed.select("id"), size), f"{name}-sets"), percent), name)
+
+    def connect(links: DataFrame) -> DataFrame:
         nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-        labels = keep(connected_components(nodes, links).select("node", "group_key"), "ngram-labels")
-        pairs, leads = _open_pairs(combined, labels, leads, percent)
-        if pairs is None:
-            break
-    return _components(features, ids, labels, id_col)
+        return keep(connected_components(nodes, links).select("node", "group_key"), "ngram-labels")
 
+    compared = compare(pairs, "ngram-first")
+    links = compared.where("similar").select("src", "dst")
+    with_lead = compared.join(to_lead, ["src", "dst"], "left_semi")
+    further = compare(_past_the_lead(with_lead, connect(links), percent), "ngram-second")
+    return _components(features, ids, connect(links.union(further.where("similar").select("src", "dst"))), id_col)
 
-def _open_pairs(combined: DataFrame, labels: DataFrame, leads: int, percent: int) -> tuple[DataFrame | None, int]:
-    """Further pairs to verify: documents below one combination that no link connects yet.
 
-    So far each was compared with the first ``leads`` documents of its combination. Now it
-    meets the next ones, eight times as many, until no combination has documents left to compare.
+def _past_the_lead(compared: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents below one lead that may be similar though one isn't similar to the lead.
+
+    Let a and b be the numbers of tokens in which they differ from the lead, and d the most in which they may
+    differ from each other. They share (a + b - d) / 2 of these tokens at least. If both
+    lack fewer tokens of the lead than that, they share one that the lead doesn't have.
     """
-    labelled = combined.join(labels, F.col("content") == F.col("node"), "left")
-    labelled = labelled.select("key", "content", "n", F.coalesce("group_key", "content").alias("label"))
-    unsettled = labelled.groupBy("key").agg(
-        F.min("label").alias("a"), F.max("label").alias("b"), F.count(F.lit(1)).alias("members")
-    ).where("a != b").where(F.col("members") > leads + 1).select("key")
-    rest = keep(labelled.join(unsettled, "key", "left_semi"), "ngram-unsettled")
-    if rest.isEmpty():
-        return None, leads
-    place = F.row_number().over(Window.partitionBy("key").orderBy("content"))
-    first = rest.withColumn("place", place).where(F.col("place").between(leads + 1, 9 * leads)).select(
-        "key", F.col("content").alias("lead_content"), F.col("n").alias("lead_n"), F.col("label").alias("lead_label")
+    label = F.coalesce("group_key", "src").alias("label")
+    below = compared.join(labels, F.col("src") == F.col("node"), "left").select("dst", "src", "similar", "n_src", "n_dst", "apart", "more", "less", label)
+    tokens = F.concat(_flagged("more", False), _flagged("less", True))
+    index = below.select("dst", "src", "similar", F.col("n_src").alias("n"), F.col("n_dst").alias("lead_n"), "apart", "label", F.explode(tokens).alias("t"))
+    index = keep(index.select("dst", "t.token", "t.lacks", "src", "similar", "n", "lead_n", "apart", "label"), "ngram-differences")
+    x, y = index.where("not similar").alias("x"), index.drop("lead_n", "lacks").alias("y")
+    most = (F.col("x.n") + F.col("y.n")) * (100 - percent) / (100 + percent)
+    by_lacks = (F.col("y.apart") - most <= F.col("x.lead_n") - F.col("x.n")) & (F.col("x.apart") - most <= F.col("x.lead_n") - F.col("y.n"))
+    pairs = x.join(y, ["dst", "token"]).where(
+        (F.col("x.label") != F.col("y.label")) & _near("x.n", "y.n", percent) & (~F.col("x.lacks") | by_lacks)
     )
-    pairs = rest.join(first, "key").where("content > lead_content").where("label != lead_label").where(_near("n", "lead_n", percent))
-    return pairs.select(F.col("lead_content").alias("dst"), F.col("content").alias("src")).distinct(), 9 * leads
+    return pairs.select(F.least("x.src", "y.src").alias("dst"), F.greatest("x.src", "y.src").alias("src")).distinct()
+
+
+def _flagged(tokens: str, lacks: bool) -> Column:
+    return F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(lacks).alias("lacks")))
 
 
 def _components(features: DataFrame, ids: DataFrame, labels: DataFrame, id_col: str) -> DataFrame:
