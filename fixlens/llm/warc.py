@@ -1,12 +1,13 @@
 """Write web pages as WARC records in ZIP packages, and read records back from such packages by range.
 
-A package holds its records in one stored (uncompressed) member and an index in
+A package holds its records, each compressed by itself, in one stored member and an index in
 another. The reader parses the package's central directory, in its ZIP64 form
 where there is one, finds the two members, and reads ranges of records at the
 places that the index names. Nothing is extracted, and large packages are read by many tasks.
 """
 
 import base64
+import gzip
 import hashlib
 import struct
 import uuid
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from fixlens.llm.common import keep
 from fixlens.session import work_path
 
-RECORDS, INDEX = "archive/records.warc", "indexes/records.cdx"
+RECORDS, INDEX = "archive/records.warc.gz", "indexes/records.cdx"
 
 #: Bytes of records that one range read takes at least, unless the package ends before.
 RANGE_BYTES = 8 << 20
@@ -60,7 +61,7 @@ def write_packages(pages: DataFrame, folder: str, date: str) -> DataFrame:
             with package.open(RECORDS, "w", force_zip64=True) as member:
                 for batch in chain([first], batches):
                     for row in zip(*batch.columns, strict=True):
-                        data = record(*(x.as_py() for x in row), date)
+                        data = gzip.compress(record(*(x.as_py() for x in row), date), 4, mtime=0)
                         member.write(data)
                         index.append(f"{at} {len(data)}\n")
                         at += len(data)
@@ -146,7 +147,7 @@ def read_packages(paths: DataFrame) -> DataFrame:
                 with store.open_input_file(inner) as file:
                     data, at, rows = file.read_at(sum(lengths), start), 0, []
                 for length in lengths:
-                    rows.append(parse(data[at:at + length]))
+                    rows.append(parse(gzip.decompress(data[at:at + length])))
                     at += length
                 text, number = pa.string(), pa.int64()
                 yield pa.RecordBatch.from_arrays(
