@@ -74,7 +74,8 @@ def samples_from(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     The sample takes the rows of the least hashes, so it is the same for each run.
     """
-    few = docs.select(F.xxhash64(id_col).alias("order"), F.substring(text_col, 1, 4000).alias("text")).orderBy("order").limit(documents)
+    chosen = docs.select(F.xxhash64(id_col).alias("order")).distinct().orderBy("order").limit(documents)
+    few = docs.select(F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "order")
     word = few.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("value")).distinct()
     digest = F.sha2("value", 256)
     made = F.when(F.ascii(digest) % 2 == 0, F.substring(digest, 1, 32)).otherwise(F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))
