@@ -26,7 +26,10 @@ from fixlens.llm.blocks import LETTERS, Block, prefix_sums, slice_hashes, text_b
 from fixlens.llm.common import keep
 
 #: Text whose anchors one range holds, in bytes.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 16 << 20
+
+#: Text that a task looks at together, in bytes, and runs that it sorts together.
+BLOCK_BYTES, TASK_RUNS = 1 << 18, 1 << 18
 
 #: ``windows`` windows that start at ``at``; known: they repeat earlier text.
 _RUN = np.dtype([("lead", "<u8"), ("text", "<u8"), ("id", "<i8"), ("at", "<i4"), ("windows", "<i4"), ("known", "?")])
@@ -146,8 +149,13 @@ def _by_document(places: DataFrame) -> DataFrame:
 def _sampled(docs: DataFrame, length: int, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            runs = [anchored_runs(b, ids[b.first:b.first + len(b.bounds) - 1], length) for b in text_blocks(batch.column(1))]
+            ids, runs, size = batch.column(0).to_numpy(), [], 0
+            for block in text_blocks(batch.column(1), BLOCK_BYTES):
+                runs.append(anchored_runs(block, ids[block.first:block.first + len(block.bounds) - 1], length))
+                size += len(runs[-1])
+                if size > TASK_RUNS:
+                    yield _dealt(np.concatenate(runs), ranges)
+                    runs, size = [], 0
             if runs:
                 yield _dealt(np.concatenate(runs), ranges)
 
@@ -162,7 +170,7 @@ def _windows(docs: DataFrame, length: int, ranges: int) -> DataFrame:
                 row = block.first
                 runs.append(single_windows(block.data, batch.column(0)[row].as_py(), batch.column(2)[row].as_py(), length))
                 size += len(runs[-1])
-                if size > 1 << 20:
+                if size > TASK_RUNS:
                     yield _dealt(np.concatenate(runs), ranges)
                     runs, size = [], 0
             if runs:
@@ -173,7 +181,7 @@ def _windows(docs: DataFrame, length: int, ranges: int) -> DataFrame:
 
 def _without(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             removed, kept = [], []
             for text, places in zip(batch.column(1), batch.column(2), strict=True):
                 data, at, spans, rest = (text.as_py() or "").encode(), 0, [], []
