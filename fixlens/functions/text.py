@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 # A code block: '{code', up to the next '}', then up to the next '{code}',
 # shortest match, across lines.
-CODE_BLOCK = r"(?s)\{code.*?\}.*?\{code\}"
+CODE_BLOCK = r"(?s)\{code[^}]*+\}.*?\{code\}"
 
 # A word token: a maximal run of letters (any script), numeric characters
 # (any script, superscripts included) and '_'. Combining marks separate.

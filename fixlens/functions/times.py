@@ -24,6 +24,10 @@ def offset_minutes(text: Column) -> Column:
     )
 
 
-def utc_iso_text(ts: Column, session_tz: str) -> Column:
-    """Render an instant as 'yyyy-MM-ddTHH:mm:ss+00:00' in UTC."""
-    return F.date_format(F.to_utc_timestamp(ts, session_tz), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
+def utc_iso_text(ts: Column) -> Column:
+    """Render an instant as 'yyyy-MM-ddTHH:mm:ss+00:00' in UTC, whatever the session's time zone is."""
+    seconds = F.unix_seconds(ts)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / 86400).cast("int"))
+    of_day = F.pmod(seconds, F.lit(86400))
+    clock = F.format_string("T%02d:%02d:%02d+00:00", F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60)
+    return F.when(ts.isNotNull(), F.concat(day.cast("string"), clock))

@@ -19,7 +19,6 @@ from fixlens.functions import keys, lists, times
 from fixlens.operators import churn, graph, issues, linking, metrics, words
 from fixlens.plans import analytics, audits, storage
 from fixlens.plans.datasets import DEFAULT_SINCE, DEFAULT_TO, BugFixStudy
-from fixlens.session import session_time_zone
 from fixlens.sources import snapshots, tables
 from fixlens.sources.tables import Tables
 
@@ -49,7 +48,8 @@ def issue_scan(spark, data_dir):
 
 def issue_detail_scan(spark, data_dir):
     scan = tables.issue_detail_scan(spark, tables.table_path(data_dir, "changelogs"))
-    storage.write_rejects(spark, scan.rejected, "changelogs")
+    folder = storage.write_rejects(spark, scan.rejected, "changelogs")
+    storage.write_scan_counts(spark, scan.accepted, scan.rejected, folder)
     return scan.accepted
 
 
@@ -218,14 +218,13 @@ def change_value_digest(spark, data_dir):
 
 
 def timestamp_normalize(spark, data_dir):
-    tz = session_time_zone(spark)
     return commit_scan(spark, data_dir).select(
         "repo", "commit_hash",
         times.parse_iso(F.col("author_iso")).alias("author_parsed"),
         times.parse_iso(F.col("committer_iso")).alias("committer_parsed"),
         times.offset_minutes(F.col("author_iso")).alias("author_offset_min"),
         times.offset_minutes(F.col("committer_iso")).alias("committer_offset_min"),
-        times.utc_iso_text(F.col("author_ts"), tz).alias("author_utc_text"),
+        times.utc_iso_text(F.col("author_ts")).alias("author_utc_text"),
     )
 
 
@@ -424,19 +423,19 @@ def change_log(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     st = study(spark, data_dir, since, to)
     out = storage.output_folder(spark, data_dir, "datasets")
     storage.write_rejects(spark, Tables(spark, data_dir).changelogs.rejected, "changelogs")
-    return storage.write_dataset(st.change_log.select(*schemas.CHANGE_LOG_COLUMNS), out, "changelog")
+    return storage.write_dataset(st.change_log.select(*schemas.CHANGE_LOG_COLUMNS), out, "changelog", storage.registered(st))
 
 
 def comment_log(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     st = study(spark, data_dir, since, to)
     out = storage.output_folder(spark, data_dir, "datasets")
-    return storage.write_dataset(st.comment_log.select(*schemas.COMMENT_LOG_COLUMNS), out, "comment-log")
+    return storage.write_dataset(st.comment_log.select(*schemas.COMMENT_LOG_COLUMNS), out, "comment-log", storage.registered(st))
 
 
 def commit_log(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     st = study(spark, data_dir, since, to)
     out = storage.output_folder(spark, data_dir, "datasets")
-    return storage.write_dataset(st.commit_log.select(*schemas.COMMIT_LOG_COLUMNS), out, "commit-log")
+    return storage.write_dataset(st.commit_log.select(*schemas.COMMIT_LOG_COLUMNS), out, "commit-log", storage.registered(st))
 
 
 def snapshot_key_semi_join(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
@@ -457,13 +456,13 @@ def ordered_export(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
 def cleaning_audit(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     st = study(spark, data_dir, since, to)
     audit = audits.cleaning_audit(st)
-    return storage.write_audit(audit, storage.output_folder(spark, data_dir, "datasets"), "cleaning-audit")
+    return storage.write_audit(audit, storage.output_folder(spark, data_dir, "datasets"), "cleaning-audit", st)
 
 
 def link_audit(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     st = study(spark, data_dir, since, to)
     audit = audits.link_audit(st)
-    return storage.write_audit(audit, storage.output_folder(spark, data_dir, "datasets"), "link-audit")
+    return storage.write_audit(audit, storage.output_folder(spark, data_dir, "datasets"), "link-audit", st)
 
 
 def bug_fix_refresh(spark, data_dir, first_to="2018-07-01", since=DEFAULT_SINCE, to=DEFAULT_TO):

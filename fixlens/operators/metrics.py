@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 C_FAMILY_SUFFIXES = (".java", ".c", ".h", ".hpp", ".cpp", ".cc", ".cxx", ".scala", ".sc", ".groovy", ".go", ".js", ".php", ".cs")
 PYTHON_SUFFIXES = (".py", ".py_in")
 
-_C_COMMENTS = r"(?s)/\*.*?\*/|//[^\n]*"
-_C_STRINGS = r"\"(?:\\.|[^\"\\\n])*\"|'(?:\\.|[^'\\\n])*'"
-_PY_STRINGS = r"(?s)\"\"\".*?\"\"\"|'''.*?'''|\"(?:\\.|[^\"\\\n])*\"|'(?:\\.|[^'\\\n])*'"
-_PY_COMMENTS = r"#[^\n]*"
+# Comments and strings in one pass, so neither is looked for within the other. Groups hold the quotes of a
+# string, and repeats don't give back, so a long literal needs no stack.
+_STRING = r"([\"'])(?:\\.|(?!\%d)[^\\\n])*+\%d"
+_C_HIDDEN = r"/\*(?:[^*]|\*(?!/))*+\*/|//[^\n]*|" + _STRING % (1, 1)
+_PY_HIDDEN = r"#[^\n]*|([\"'])\1\1(?s:(?!\1\1\1).)*+\1\1\1|" + _STRING % (2, 2)
 
 _TOKEN = r"[A-Za-z_$][A-Za-z0-9_$]*|\d+(?:\.\d+)?|\"\"|''|[^\sA-Za-z0-9_$]"
 _C_METHOD = (
-    r"(?m)^[ \t]*(?:(?:public|private|protected|static|final|abstract|synchronized|native|def|func|function|override|inline|virtual)\s+)*"
-    r"(?:[\w<>\[\],.?*&:]+\s+)*(?!(?:if|for|while|switch|catch|synchronized|return|new|else)\b)"
+    r"(?m)^[ \t]*(?:(?:public|private|protected|static|final|abstract|synchronized|native|def|func|function|override|inline|virtual)\s+){0,8}"
+    r"(?:[\w<>\[\],.?*&:]+\s+){0,8}(?!(?:if|for|while|switch|catch|synchronized|return|new|else)\b)"
     r"[A-Za-z_$][\w$]*\s*\([^;{}()]*\)\s*(?:throws\s+[\w.,\s]+)?\{"
 )
 _C_DECISIONS = r"\b(?:if|for|while|case|catch)\b|&&|\|\||\?"
@@ -56,8 +57,8 @@ def code_metric_columns(name: Column, source: Column):
     """``NoMethods``, ``LoC``, ``CyC`` and ``NoTokens`` for a file name and source text."""
     c_like = _ends_with_any(name, C_FAMILY_SUFFIXES) & source.isNotNull()
     python = _ends_with_any(name, PYTHON_SUFFIXES) & source.isNotNull()
-    c_text = F.regexp_replace(F.regexp_replace(source, _C_COMMENTS, ""), _C_STRINGS, "\"\"")
-    py_text = F.regexp_replace(F.regexp_replace(source, _PY_STRINGS, "\"\""), _PY_COMMENTS, "")
+    c_text = F.regexp_replace(source, _C_HIDDEN, "$1$1")
+    py_text = F.regexp_replace(source, _PY_HIDDEN, "$1$1$2$2")
     text = F.when(c_like, c_text).when(python, py_text)
     methods = F.when(c_like, _count(text, _C_METHOD)).when(python, _count(text, _PY_METHOD))
     decisions = F.when(c_like, _count(text, _C_DECISIONS)).when(python, _count(text, _PY_DECISIONS))

@@ -56,53 +56,49 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType, columns
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*columns)
 
 
-def write_dataset(df: DataFrame, out: str, name: str, partition: str = "Project", scope: DataFrame = None) -> DataFrame:
-    """Write one dataset under ``out/name`` and return it as stored.
-
-    Partitions the rows fall in are replaced; others are left alone.
-    ``scope``, one column of partition values, names the partitions this run
-    recomputes: those of them that get no row now are overwritten with an
-    empty result, so rows of an earlier run cannot outlive a refresh. Only
-    partitions that already exist are considered; the list is short (one
-    value per project).
+def write_dataset(df: DataFrame, out: str, name: str, scope: DataFrame, partition: str = "Project") -> DataFrame:
+    """Write one dataset under ``out/name`` and return the rows of this run as stored.
+
+    ``scope``, one column of partition values, names the partitions that this run recomputes (one value
+    per project, so the list is short). Those with rows are replaced. Those that get no row now are overwritten
+    with an empty result, so rows of an earlier run cannot outlive a refresh. Partitions outside the
+    scope are left alone and not returned.
     """
-    path = f"{out}/{name}"
+    spark, path = df.sparkSession, f"{out}/{name}"
+    wanted = sorted({r[0] for r in scope.distinct().collect() if r[0] is not None})
+    before = _partition_files(spark, path, partition)
     write_partitioned(df, path, partition)
-    if scope is not None:
-        _empty_stale_partitions(df, path, partition, scope)
-    return read_partitioned(df.sparkSession, path, _partitioned_schema(df, partition), df.columns, partition)
-
-
-def _partition_values(spark: SparkSession, path: str, partition: str) -> set:
+    after = _partition_files(spark, path, partition)
+    escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    for value in wanted:
+        if value in before and before[value] == after.get(value):
+            empty = df.where(F.lit(False)).drop(partition)
+            empty.write.mode("overwrite").parquet(f"{path}/{partition}={escape(value)}")
+    stored = read_partitioned(spark, path, _partitioned_schema(df, partition), df.columns, partition)
+    return stored.where(F.col(partition).isin(wanted))
+
+
+def _partition_files(spark: SparkSession, path: str, partition: str) -> dict[str, frozenset[str]]:
+    """Names of the data files of each stored partition; a write that replaces a partition gives it new ones."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return set()
+        return {}
     prefix = f"{partition}="
     unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
     return {
-        unescape(st.getPath().getName()[len(prefix):])
-        for st in fs.listStatus(root)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+        unescape(folder.getPath().getName()[len(prefix):]): frozenset(f.getPath().getName() for f in fs.listStatus(folder.getPath()))
+        for folder in fs.listStatus(root)
+        if folder.isDirectory() and folder.getPath().getName().startswith(prefix)
     }
 
 
-def _empty_stale_partitions(df: DataFrame, path: str, partition: str, scope: DataFrame) -> None:
-    spark = df.sparkSession
-    stored = _partition_values(spark, path, partition)
-    if not stored:
-        return
-    live = {r[0] for r in df.select(partition).distinct().collect()}
-    wanted = {r[0] for r in scope.distinct().collect()}
-    empty = df.where(F.lit(False)).drop(partition)
-    for value in sorted((stored & wanted) - live):
-        escape = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-        empty.write.mode("overwrite").parquet(f"{path}/{partition}={escape(value)}")
-
-
-def read_dataset(spark: SparkSession, out: str, name: str, columns) -> DataFrame:
-    return spark.read.option("basePath", f"{out}/{name}").parquet(f"{out}/{name}").select(*columns)
+def read_dataset(spark: SparkSession, out: str, name: str, columns, partition: str = "Project") -> DataFrame:
+    """A stored dataset with all projects; project keys are text, also if all look like numbers."""
+    path = f"{out}/{name}"
+    schema = _partitioned_schema(spark.read.option("basePath", path).parquet(path), partition)
+    return read_partitioned(spark, path, schema, columns, partition)
 
 
 def write_rejects(spark: SparkSession, rejected: DataFrame, name: str) -> str:
@@ -112,11 +108,17 @@ def write_rejects(spark: SparkSession, rejected: DataFrame, name: str) -> str:
     return folder
 
 
-def write_audit(audit: DataFrame, out: str, name: str) -> DataFrame:
-    return write_dataset(audit, out, name)
+def write_scan_counts(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, folder: str) -> None:
+    """Store how many input rows a scan accepted and rejected, next to the rejects in ``folder``."""
+    rows = accepted.select(F.lit("accepted").alias("outcome")).union(rejected.select(F.lit("rejected")))
+    rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(f"{folder}-counts")
+
+
+def write_audit(audit: DataFrame, out: str, name: str, study) -> DataFrame:
+    return write_dataset(audit, out, name, registered(study))
 
 
-def _registered(study) -> DataFrame:
+def registered(study) -> DataFrame:
     return study.projects.select(F.col("jira_name").alias("Project"))
 
 
@@ -131,7 +133,7 @@ def write_bug_fix(study, out: str) -> DataFrame:
     from fixlens.plans import audits
 
     study.materialize()
-    scope = _registered(study)
+    scope = registered(study)
     snapshot = write_dataset(study.issue_snapshot, out, "issue-snapshot", scope=scope)
     summary = write_dataset(study.commit_summary_with_project, out, "commit-summary", scope=scope)
     study.__dict__["issue_snapshot"] = snapshot
@@ -141,7 +143,7 @@ def write_bug_fix(study, out: str) -> DataFrame:
         study.__dict__.pop(name, None)
     stored = write_dataset(study.bug_fix_dataset, out, "bug-fix", scope=scope)
     study.__dict__["bug_fix_dataset"] = stored
-    write_audit(audits.cleaning_audit(study), out, "cleaning-audit")
+    write_audit(audits.cleaning_audit(study), out, "cleaning-audit", study)
     return stored
 
 
@@ -152,11 +154,11 @@ def write_all_datasets(study, out: str) -> DataFrame:
     study.materialize()
     stored = {
         "bug-fix": write_bug_fix(study, out),
-        "changelog": write_dataset(study.change_log.select(*schemas.CHANGE_LOG_COLUMNS), out, "changelog", scope=_registered(study)),
-        "comment-log": write_dataset(study.comment_log.select(*schemas.COMMENT_LOG_COLUMNS), out, "comment-log", scope=_registered(study)),
-        "commit-log": write_dataset(study.commit_log.select(*schemas.COMMIT_LOG_COLUMNS), out, "commit-log", scope=_registered(study)),
+        "changelog": write_dataset(study.change_log.select(*schemas.CHANGE_LOG_COLUMNS), out, "changelog", scope=registered(study)),
+        "comment-log": write_dataset(study.comment_log.select(*schemas.COMMENT_LOG_COLUMNS), out, "comment-log", scope=registered(study)),
+        "commit-log": write_dataset(study.commit_log.select(*schemas.COMMIT_LOG_COLUMNS), out, "commit-log", scope=registered(study)),
     }
-    write_audit(audits.link_audit(study), out, "link-audit")
+    write_audit(audits.link_audit(study), out, "link-audit", study)
     report = None
     for name in DATASETS:
         counts = stored[name].groupBy("Project").agg(F.count(F.lit(1)).alias("rows")).select(

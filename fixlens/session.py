@@ -29,10 +29,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return builder.getOrCreate()
 
 
-def session_time_zone(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone", "UTC")
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for outputs and checkpoints.
 
