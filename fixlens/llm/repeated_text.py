@@ -26,7 +26,7 @@ from fixlens.llm.blocks import LETTERS, Block, prefix_sums, slice_hashes, text_b
 from fixlens.llm.common import keep
 
 #: Text whose anchors one range holds, in bytes.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 
 #: Text that a task looks at together, in bytes, and runs that it sorts together.
 BLOCK_BYTES, TASK_RUNS = 1 << 18, 1 << 18
@@ -124,22 +124,25 @@ def _dealt(runs: np.ndarray, ranges: int) -> pa.RecordBatch:
     )
 
 
-def _places(dealt: DataFrame, length: int) -> DataFrame:
+def _places(dealt: DataFrame, length: int, ranges: int) -> DataFrame:
     """(id, start, end, open): byte ranges that repeat earlier text, and open runs of window starts."""
-    def run(table: pa.Table) -> pa.Table:
-        runs = np.concatenate([np.frombuffer(x.as_buffer(), _RUN) for c in table.column("runs").chunks for x in c])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [np.frombuffer(x.as_py(), _RUN) for batch in batches for x in batch.column(0)]
+        if not parts:
+            return
+        runs = np.concatenate(parts)
+        del parts
         known = runs[runs["known"]]
         runs, unclear = compare_neighbours(runs[~runs["known"]])
-        known = _merged(np.concatenate((known, runs[runs["known"]])))
-        unclear = runs[unclear]
+        known, unclear = _merged(np.concatenate((known, runs[runs["known"]]))), runs[unclear]
         start = np.concatenate((known["at"], unclear["at"]))
         end = np.concatenate((known["at"] + known["windows"] + length - 1, unclear["at"] + unclear["windows"]))
-        return pa.table({
-            "id": np.concatenate((known["id"], unclear["id"])), "start": start.astype(np.int32), "end": end.astype(np.int32),
-            "open": np.arange(len(start)) >= len(known),
-        })
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate((known["id"], unclear["id"]))), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
+            pa.array(np.arange(len(start)) >= len(known)),
+        ], ["id", "start", "end", "open"])
 
-    return dealt.groupBy("part").applyInArrow(run, "id long, start int, end int, open boolean")
+    return dealt.repartition(ranges, "part").select("runs").mapInArrow(run, "id long, start int, end int, open boolean")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
@@ -215,9 +218,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     named = docs.where(F.col("id").isNotNull())
     total = named.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // RANGE_BYTES)
-    places = keep(_places(_sampled(named, length, ranges), length), "repeat-anchors")
+    places = keep(_places(_sampled(named, length, ranges), length, ranges), "repeat-anchors")
     unclear = _by_document(places.where("open"))
-    single = keep(_places(_windows(named.join(unclear, "id").select("id", "text", "places"), length, ranges), length), "repeat-windows")
+    single = keep(_places(_windows(named.join(unclear, "id").select("id", "text", "places"), length, ranges), length, ranges), "repeat-windows")
     found = _by_document(places.where("not open").union(single))
     out = _without(docs.join(found, "id", "left").select("id", "text", "places"))
     return out.withColumnRenamed("id", id_col)
