@@ -29,8 +29,6 @@ POLICIES: dict[str, list[str]] = {
     "v1": ["few_words", "repeated_words", "symbols", "repeated_lines", "long_words", "short_words", "capitals"],
 }
 
-MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals"]
-
 
 def mask(policy: str) -> int:
     """The bits of a policy's rules."""
@@ -68,13 +66,15 @@ def ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
     place = lambda x: (x - F.call_function("shiftleft", hashed(x), F.col("_bits"))).cast("int")
     covered = F.array_distinct(F.flatten(F.transform(again, lambda x: F.array(place(x), place(x) + 1, place(x) + 2))))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    measured = placed.withColumn("_lines", lines)
-    measured = with_columns(measured, {
-        "n_words": F.size("_words").cast("long"), "word_chars": F.char_length(F.array_join("_words", "")).cast("long"),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long"), "n_lines": F.size("_lines").cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.size(covered).cast("long"), "n_capitals": F.regexp_count(text, F.lit("[A-Z]")).cast("long"),
-    }).drop("_words", "_bits", "_windows", "_lines")
+    measures = {
+        "n_words": F.size("_words"), "word_chars": F.char_length(F.array_join("_words", "")), "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_lines": F.size("_lines"), "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
+        "n_repeat_words": F.size(covered), "n_capitals": F.regexp_count(text, F.lit("[A-Z]")),
+    }
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in measures]
+    # A generator, so that a filter on the ledger doesn't repeat the measurements for each of its conditions.
+    row = F.struct(*(value.cast("long").alias(name) for name, value in measures.items()))
+    measured = placed.withColumn("_lines", lines).select(*others, F.inline(F.array(row)))
     bit = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(0) for i, rule in enumerate(RULES.values())]
     return with_columns(measured, {"failed": sum(bit[1:], bit[0]).cast("long")})
 
