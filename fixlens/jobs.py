@@ -18,7 +18,7 @@ from fixlens.functions import files as ff
 from fixlens.functions import keys, lists, times
 from fixlens.operators import churn, graph, issues, linking, metrics, words
 from fixlens.plans import analytics, audits, storage
-from fixlens.plans.datasets import DEFAULT_SINCE, DEFAULT_TO, BugFixStudy
+from fixlens.plans.datasets import DEFAULT_SINCE, DEFAULT_TO, BugFixStudy, digest_changes
 from fixlens.sources import snapshots, tables
 from fixlens.sources.tables import Tables
 
@@ -81,10 +81,11 @@ def latest_issue_per_key(spark, data_dir):
     return _latest(spark, data_dir)
 
 
-def issue_export_upsert(spark, data_dir):
+def issue_export_upsert(spark, data_dir, folder=None):
+    """The current-issues table in ``folder``; a later run with the same folder resumes. A new one by default."""
     from fixlens.streaming.upsert import upsert_issue_batches
 
-    return upsert_issue_batches(spark, tables.table_path(data_dir, "issues"), storage.fresh_folder(spark, "current-issues"))
+    return upsert_issue_batches(spark, tables.table_path(data_dir, "issues"), folder or storage.fresh_folder(spark, "current-issues"))
 
 
 def row_dedup(spark, data_dir):
@@ -204,17 +205,8 @@ def field_name_normalize(spark, data_dir):
 def change_value_digest(spark, data_dir):
     t = Tables(spark, data_dir)
     items = history_unnest(spark, data_dir)
-    digest = F.col("field").isin("summary", "description")
-    out = words.digest_columns(
-        items, ["issue_id", "history_pos", "item_pos"],
-        {"_f": F.when(digest, F.col("from_value")), "_t": F.when(digest, F.col("to_value"))},
-        t.stopwords, t.lexicon,
-    )
-    return out.select(
-        "issue_id", "history_pos", "item_pos", "field",
-        F.when(digest, F.col("_f")).otherwise(F.col("from_value")).alias("From"),
-        F.when(digest, F.col("_t")).otherwise(F.col("to_value")).alias("To"),
-    )
+    digested = digest_changes(items, ["issue_id", "history_pos", "item_pos"], t.stopwords, t.lexicon)
+    return digested.select("issue_id", "history_pos", "item_pos", "field", "From", "To")
 
 
 def timestamp_normalize(spark, data_dir):
@@ -374,12 +366,12 @@ def issue_snapshot(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
 
 
 def commit_issue_link(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
-    return linking.commit_issue_link(study(spark, data_dir, since, to).links)
+    return study(spark, data_dir, since, to).link_keys
 
 
 def link_file_changes(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     st = study(spark, data_dir, since, to)
-    return linking.link_file_changes(st.links, st.file_changes)
+    return linking.link_file_changes(st.link_keys, st.file_changes)
 
 
 def commit_counts(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
@@ -440,7 +432,7 @@ def commit_log(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
 
 def snapshot_key_semi_join(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     latest = issues.latest_issue_per_key(Tables(spark, data_dir).issues, ["issue_key", "comments", "exported_at"])
-    keys_ = study(spark, data_dir, since, to).bug_fix_dataset.select(F.col("Key").alias("issue_key"))
+    keys_ = study(spark, data_dir, since, to).bug_keys.select("issue_key")
     return issues.comment_unnest(latest).join(keys_, "issue_key", "left_semi")
 
 
@@ -502,7 +494,7 @@ def multi_bug_commits(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
 
 
 def status_transitions(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
-    return analytics.status_transitions(study(spark, data_dir, since, to).change_log)
+    return analytics.status_transitions(study(spark, data_dir, since, to))
 
 
 def project_top_words(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
@@ -530,18 +522,20 @@ def fix_effort_model(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     return fix_effort_predictions(study(spark, data_dir, since, to))
 
 
-def open_issue_counts_stream(spark, data_dir):
+def open_issue_counts_stream(spark, data_dir, folder=None):
+    """Current issues per project and status; a later run with the same ``folder`` resumes. A new one by default."""
     from fixlens.streaming.issues import open_issue_counts
 
-    return open_issue_counts(spark, tables.table_path(data_dir, "issues"), storage.fresh_folder(spark, "open-issue-counts"))
+    return open_issue_counts(spark, tables.table_path(data_dir, "issues"), folder or storage.fresh_folder(spark, "open-issue-counts"))
 
 
-def commit_link_stream(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+def commit_link_stream(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO, folder=None):
+    """Links as commits stream in; a later run with the same ``folder`` resumes. A new one by default."""
     from fixlens.streaming.links import stream_commit_links
 
     st = study(spark, data_dir, since, to)
     return stream_commit_links(
-        spark, st, tables.table_path(data_dir, "commits"), storage.fresh_folder(spark, "commit-link-stream")
+        spark, st, tables.table_path(data_dir, "commits"), folder or storage.fresh_folder(spark, "commit-link-stream")
     )
 
 

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from fixlens.functions.common import ts_lit
 from fixlens.functions.keys import key_mentions, normalize_key
 
-COMMIT_FACTS = [
-    "commit_seq", "is_merge", "author", "committer", "author_ts", "committer_ts",
-    "author_iso", "committer_iso", "message",
-]
+LINK_COLUMNS = ["Project", "Key", "repo", "repo_pos", "commit_hash", "commit_seq", "is_merge"]
+
+COMMIT_FACTS = ["author", "committer", "author_ts", "committer_ts", "author_iso", "committer_iso", "message"]
 
 
 def project_repos(projects: DataFrame) -> DataFrame:
@@ -51,36 +50,36 @@ def issue_key_mentions(commits: DataFrame) -> DataFrame:
     )
 
 
-def link_commits(bugs: DataFrame, projects: DataFrame, commits: DataFrame) -> DataFrame:
-    """Links of bugs (``Project``, ``Key``) to the commits that name them.
+def link_keys(bugs: DataFrame, projects: DataFrame, commits: DataFrame) -> DataFrame:
+    """Links of bugs (``Project``, ``Key``) to the commits that name them, one row per (Key, repo, commit_hash).
 
     ``commits`` holds the commit rows of the period; rows repeating a
-    (repo, commit_hash) are copies. One row per (Key, repo, commit_hash) with
-    the bug's ``Project``, the repository's position in the project's list
-    and the commit's facts (sequence, merge flag, people, times, message). A
-    repository listed twice for a project keeps its first position.
-
-    The commit side is never shuffled as a whole: the bug side, one row per
-    bug and repository, is small, and adaptive execution broadcasts it when
-    its measured size allows. Repeated commit rows are removed on the links.
+    (repo, commit_hash) are copies. Each link has the bug's ``Project``, the repository's position in the
+    project's list and the commit's sequence and merge flag. A repository listed twice for a project
+    keeps its first position.
+
+    Only keys are joined: the mentions leave their messages behind.
     """
     repos = project_repos(projects).groupBy("project", "repo").agg(F.min("repo_pos").alias("repo_pos"))
     bug_repos = bugs.select(
         "Project", "Key", normalize_key(F.col("Key")).alias("mention")
     ).join(repos.withColumnRenamed("project", "Project"), "Project", "inner")
     mentions = commits.select(
-        "repo", "commit_hash", *COMMIT_FACTS,
+        "repo", "commit_hash", "commit_seq", "is_merge",
         F.explode(F.array_distinct(key_mentions(F.col("message")))).alias("mention"),
     )
-    return (
-        bug_repos.join(mentions, ["repo", "mention"], "inner")
-        .select("Project", "Key", "repo", "repo_pos", "commit_hash", *COMMIT_FACTS)
-        .dropDuplicates(["Key", "repo", "commit_hash"])
-    )
+    return bug_repos.join(mentions, ["repo", "mention"], "inner").select(*LINK_COLUMNS).dropDuplicates(["Key", "repo", "commit_hash"])
+
 
+def with_commit_facts(links: DataFrame, commits: DataFrame) -> DataFrame:
+    """Links with their commits' people, times and messages.
 
-def commit_issue_link(links: DataFrame) -> DataFrame:
-    return links.select("Project", "Key", "repo", "repo_pos", "commit_hash", "commit_seq", "is_merge")
+    Commits whose message names no key are dropped where they are read, so only possible links are shuffled.
+    """
+    linked = links.select("repo", "commit_hash").distinct()
+    named = commits.where(F.size(key_mentions(F.col("message"))) > 0).select("repo", "commit_hash", *COMMIT_FACTS)
+    facts = named.join(linked, ["repo", "commit_hash"], "left_semi").dropDuplicates(["repo", "commit_hash"])
+    return links.join(facts, ["repo", "commit_hash"]).select(*LINK_COLUMNS, *COMMIT_FACTS)
 
 
 def link_file_changes(links: DataFrame, file_changes: DataFrame) -> DataFrame:

@@ -27,6 +27,15 @@ DEFAULT_TO = datetime(2021, 1, 1, tzinfo=timezone.utc)
 DIGEST_FIELDS = ("summary", "description")
 
 
+def digest_changes(items: DataFrame, key_cols: list[str], stopwords=None, lexicon=None, top_k: int = words.TOP_K) -> DataFrame:
+    """History items with ``From`` and ``To``: digests where the raw field is exactly 'summary' or
+    'description', the raw values elsewhere. Only items with texts to digest take part in the digest's joins."""
+    has_text = F.coalesce(F.col("field").isin(*DIGEST_FIELDS), F.lit(False))
+    texts = {"From": F.col("from_value"), "To": F.col("to_value")}
+    digested = words.digest_columns(items.where(has_text), key_cols, texts, stopwords, lexicon, top_k)
+    return digested.unionByName(items.where(~has_text).select("*", *(value.alias(name) for name, value in texts.items())))
+
+
 @dataclass
 class BugFixStudy:
     """Inputs and period of one run. ``to`` is an instant: a date means its midnight (UTC)."""
@@ -70,7 +79,7 @@ class BugFixStudy:
         if not self.extra.get("materialized"):
             work_root(self.issues.sparkSession)
             self.checkpoint_shared = True
-            _ = (self.bug_records, self.links)
+            _ = (self.bug_records, self.link_keys, self.links)
             self.extra["materialized"] = True
         return self
 
@@ -90,6 +99,14 @@ class BugFixStudy:
         """The latest record of every bug fixed in the period, with registry facts."""
         return self._shared(issues.select_fixed_bugs(self.issues, self.projects, self.since, self.to))
 
+    @cached_property
+    def bug_keys(self) -> DataFrame:
+        """The selected bugs' keys, dates and registry facts, without texts and lists."""
+        dates = ["project", "created", "resolved"]
+        if "bug_records" in self.__dict__:
+            return self.bug_records.select("issue_key", *dates, "manager", "category")
+        return self._shared(issues.select_fixed_bugs(self.issues, self.projects, self.since, self.to, dates))
+
     @cached_property
     def issue_snapshot(self) -> DataFrame:
         """Tracker facts per fixed bug (30 columns)."""
@@ -133,7 +150,7 @@ class BugFixStudy:
     @property
     def bugs(self) -> DataFrame:
         """(Project, Key) of the selected bugs: the snapshot's keys, without its digests."""
-        return self.bug_records.select(F.col("project").alias("Project"), F.col("issue_key").alias("Key"))
+        return self.bug_keys.select(F.col("project").alias("Project"), F.col("issue_key").alias("Key"))
 
     # --------------------------------------------------------------- commits
 
@@ -144,33 +161,40 @@ class BugFixStudy:
         which never shuffles the whole commit log."""
         return linking.commit_period_filter(self.commit_rows, self.since, self.to)
 
+    @cached_property
+    def link_keys(self) -> DataFrame:
+        """Bug-commit links, one row per Key, repo and commit, without people, times and messages."""
+        return self._shared(linking.link_keys(self.bugs, self.projects, self.commits))
+
     @cached_property
     def links(self) -> DataFrame:
-        """Bug-commit links with the commits' facts and message (one row per Key, repo, commit)."""
-        return self._shared(linking.link_commits(self.bugs, self.projects, self.commits))
+        """Bug-commit links with the commits' people, times and message."""
+        return self._shared(linking.with_commit_facts(self.link_keys, self.commits))
 
     @cached_property
     def linked_commits(self) -> DataFrame:
         """The distinct (repo, commit_hash) of the links."""
-        return self.links.select("repo", "commit_hash").distinct()
+        return self.link_keys.select("repo", "commit_hash").distinct()
 
     @cached_property
     def file_changes(self) -> DataFrame:
         """File changes of linked commits, one row per (repo, commit_hash, file_pos),
-        line counts 0 where null.
+        line counts 0 where null, with their code metrics.
 
         The export is first limited to the linked commits (a semi-join whose
         small side adaptive execution broadcasts when its measured size
         allows), so de-duplication and classification touch only those rows.
+        Code metrics are computed where the rows are read, and source texts aren't shuffled.
         """
         rows = self.file_change_rows.join(self.linked_commits, ["repo", "commit_hash"], "left_semi")
-        rows = rows.dropDuplicates(["repo", "commit_hash", "file_pos"])
-        return rows.select(
+        name = ff.file_name(F.col("old_path"), F.col("new_path"))
+        rows = rows.select(
             "repo", "commit_hash", "file_pos", "change_type", "old_path", "new_path",
             F.coalesce("added", F.lit(0).cast("long")).alias("added"),
             F.coalesce("removed", F.lit(0).cast("long")).alias("removed"),
-            "source",
+            *metrics.code_metric_columns(name, F.col("source")),
         )
+        return rows.dropDuplicates(["repo", "commit_hash", "file_pos"])
 
     @cached_property
     def commit_churn(self) -> DataFrame:
@@ -229,7 +253,7 @@ class BugFixStudy:
     @property
     def unlinked_bug_fill(self) -> DataFrame:
         """Default commit summaries of the bugs without any link."""
-        unlinked = self.bugs.select("Key").join(self.links.select("Key"), "Key", "left_anti")
+        unlinked = self.bugs.select("Key").join(self.link_keys.select("Key"), "Key", "left_anti")
         zero = F.lit(0).cast("long")
         cols = []
         for c in schemas.COMMIT_SUMMARY_COLUMNS:
@@ -267,8 +291,7 @@ class BugFixStudy:
         exactly one commit summary and Key is unique, so no row can repeat
         exactly and the merge reduces to a left join on Key.
         """
-        summ = self.commit_summary
-        joined = self.issue_snapshot.join(summ, "Key", "left")
+        joined = self.issue_snapshot.join(self.commit_summary, "Key", "left")
         registered = self.projects.select(F.col("jira_name").alias("Project"))
         return joined.join(registered, "Project", "left_semi").select(*schemas.BUG_FIX_COLUMNS)
 
@@ -280,7 +303,7 @@ class BugFixStudy:
         project is registered and its key unique, so these are the selected
         bug records; the logs need no digest of the dataset to find them.
         """
-        return self.bug_records.select(
+        return self.bug_keys.select(
             F.col("project").alias("Project"), F.col("manager").alias("Manager"),
             F.col("category").alias("Category"), F.col("issue_key").alias("Key"),
         )
@@ -334,27 +357,13 @@ class BugFixStudy:
         'description'; other values stay raw. Field is normalised to
         'First character upper, rest lower'.
         """
-        items = self.history_items
-        digest_field = F.col("field").isin(*DIGEST_FIELDS)
-        digested = words.digest_columns(
-            items,
-            ["issue_key", "history_pos", "item_pos"],
-            {
-                "_from_d": F.when(digest_field, F.col("from_value")),
-                "_to_d": F.when(digest_field, F.col("to_value")),
-            },
-            self.stopwords,
-            self.lexicon,
-            self.top_k,
+        items = digest_changes(
+            self.history_items, ["issue_key", "history_pos", "item_pos"], self.stopwords, self.lexicon, self.top_k
         )
-        digest_field = F.col("field").isin(*DIGEST_FIELDS)
-        return digested.select(
+        return items.select(
             "Project", "Manager", "Category", F.col("issue_key").alias("Key"),
             F.col("author").alias("Author"), F.col("created").alias("ChangeDate"),
-            field_name(F.col("field")).alias("Field"),
-            F.when(digest_field, F.col("_from_d")).otherwise(F.col("from_value")).alias("From"),
-            F.when(digest_field, F.col("_to_d")).otherwise(F.col("to_value")).alias("To"),
-            "history_pos", "item_pos",
+            field_name(F.col("field")).alias("Field"), "From", "To", "history_pos", "item_pos",
         )
 
     @cached_property
@@ -390,6 +399,6 @@ class BugFixStudy:
             int_flag(src).alias("IsSrcFile"),
             int_flag(src & ff.is_test(path)).alias("IsTestFile"),
             F.col("added").alias("AddLines"), F.col("removed").alias("DelLines"),
-            *metrics.code_metric_columns(name, F.col("source")),
+            "NoMethods", "LoC", "CyC", "NoTokens",
             "repo", "repo_pos", "commit_seq", "file_pos",
         )

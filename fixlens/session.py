@@ -54,3 +54,15 @@ def work_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder of any file system that Spark reads; none if there is no such folder."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(root)] if fs.exists(root) else []
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    folder, _, name = path.rpartition("/")
+    return name in folder_names(spark, folder)

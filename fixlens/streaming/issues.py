@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fixlens.streaming.upsert import run_issue_stream
+from fixlens.streaming.upsert import STATUS_COLUMNS, run_issue_stream
 
 
 def open_issue_counts(spark: SparkSession, source_path: str, folder: str) -> DataFrame:
     """Counts of current issues by (project, status) once every available record
     has arrived; the latest export of a key decides its status."""
-    return run_issue_stream(spark, source_path, folder).read_counts()
+    return run_issue_stream(spark, source_path, folder, columns=STATUS_COLUMNS).read_counts()

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from fixlens import schemas
 from fixlens.functions.common import ts_lit
 from fixlens.functions.keys import key_mentions, normalize_key
-from fixlens.operators.linking import project_repos
+from fixlens.operators.linking import LINK_COLUMNS, project_repos
+from fixlens.session import exists
 from fixlens.sources.tables import stream_table
 
-LINK_COLUMNS = ["Project", "Key", "repo", "repo_pos", "commit_hash", "commit_seq", "is_merge"]
-
 
 def bug_repositories(study) -> DataFrame:
     """(repo, mention) -> (Project, Key, repo_pos) for the study's fixed bugs."""
@@ -32,10 +31,14 @@ def bug_repositories(study) -> DataFrame:
 
 
 def stream_commit_links(spark: SparkSession, study, commits_path: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the link stream over every available commit file; return the emitted links."""
+    """Run the link stream over every available commit file; return the emitted links.
+
+    The first run stores the bugs in ``folder``; later runs with the same folder take them as they are.
+    """
     bugs_path = f"{folder}/bugs"
-    bug_repositories(study).write.mode("overwrite").parquet(bugs_path)
-    bugs = spark.read.parquet(bugs_path)
+    if not exists(spark, f"{bugs_path}/_SUCCESS"):  # a run that stopped while writing may have left rows
+        bug_repositories(study).write.mode("append").parquet(bugs_path)
+    bugs = spark.read.parquet(bugs_path).distinct()
     commits = stream_table(spark, commits_path, schemas.COMMITS, max_files_per_trigger).where(
         F.col("committer_ts").between(ts_lit(study.since), ts_lit(study.to))
     )

@@ -1,143 +1,81 @@
 """Merge streamed batches of exported issue records into a current-issues table.
 
-The table holds one row per issue key: the record exported last. Keys are
-spread over hash buckets, and each micro-batch rewrites only the buckets its
-keys fall in: it merges the stored rows of those buckets with the batch and
-keeps, per key, the greatest ``exported_at`` (copies collapse, older records
-never win), then counts the merged rows by (project, status).
-
-Only the folders of the touched buckets are read (their ids, at most
-``BUCKETS`` small numbers, are the only values that reach the driver).
-Buckets are versioned by batch: batch ``N`` writes ``v=N/bucket=B`` for the
-buckets it touches and never modifies older versions, so a stop in the
-middle of a write cannot lose stored rows. A replayed batch reads only
-versions older than itself and rewrites its own version in full, so the
-result is the same however often a batch runs. The stream's checkpoint
-records finished batches, so a restart resumes with the next one. Versions
-superseded by a finished batch are removed at the start of the next batch.
+The table keeps, for each micro-batch, the records exported last among the batch's own, and nothing stored
+is rewritten: a batch costs what it holds. Readers take the record exported last of each
+key. Copies collapse and older records never win, so a batch that runs again after a stop, or a file that
+repeats old records, changes nothing. The stream's checkpoint records finished batches, so a restart
+with the same folder resumes with the next one.
+
+Reading costs more with each batch that repeats keys; :meth:`IssueTable.compact` stores the
+current records, from which later reads start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fixlens import schemas
 from fixlens.operators.issues import latest_issue_per_key
+from fixlens.session import exists, folder_names
 from fixlens.sources.tables import stream_table
 
-BUCKETS = 64
+#: What counts per status need of a record.
+STATUS_COLUMNS = ["issue_key", "project", "status", "exported_at"]
 
 
-def bucket_of(key):
-    return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
-
-
-class VersionedBuckets:
-    """A Parquet dataset stored as ``<root>/v=<version>/bucket=<b>/``.
+class IssueTable:
+    """The current issues under ``folder``, with all columns of the export or only some.
 
-    The current rows of a bucket are those of its greatest version.
+    ``folder/batches/<id>`` holds the records of a batch and ``folder/compacted/<id>`` all current
+    records before it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema):
+    def __init__(self, spark: SparkSession, folder: str, columns: list[str] | None = None):
         self.spark = spark
-        self.root = root
-        self.schema = schema
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def versions(self) -> dict:
-        """bucket -> sorted list of stored versions (directory names only)."""
-        root, fs = self._fs()
-        out = {}
-        if not fs.exists(root):
-            return out
-        for vdir in fs.listStatus(root):
-            name = vdir.getPath().getName()
-            if not (vdir.isDirectory() and name.startswith("v=")):
-                continue
-            version = int(name[2:])
-            for bdir in fs.listStatus(vdir.getPath()):
-                bname = bdir.getPath().getName()
-                if bdir.isDirectory() and bname.startswith("bucket="):
-                    out.setdefault(int(bname[7:]), []).append(version)
-        return {b: sorted(v) for b, v in out.items()}
-
-    def read(self, before: int = None, buckets=None) -> DataFrame:
-        """Current rows: per bucket, the rows of its greatest version (below ``before`` if
-        given), of all buckets or only of ``buckets``."""
-        chosen = {}
-        for bucket, vs in self.versions().items():
-            vs = [v for v in vs if before is None or v < before]
-            if vs and (buckets is None or bucket in buckets):
-                chosen[bucket] = vs[-1]
-        if not chosen:
-            return self.spark.createDataFrame([], self.schema)
-        paths = [f"{self.root}/v={v}/bucket={b}" for b, v in sorted(chosen.items())]
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def write(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` (with a ``bucket`` column) as version ``version`` of its buckets."""
-        (
-            df.write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(f"{self.root}/v={version}")
-        )
-
-    def drop_superseded(self, upto: int) -> None:
-        """Remove bucket versions that a finished version at or below ``upto`` replaced."""
-        root, fs = self._fs()
-        jvm = self.spark.sparkContext._jvm
-        for bucket, vs in self.versions().items():
-            done = [v for v in vs if v <= upto]
-            for v in done[:-1]:
-                fs.delete(jvm.org.apache.hadoop.fs.Path(f"{self.root}/v={v}/bucket={bucket}"), True)
-
+        self.folder = folder
+        self.columns = columns or schemas.ISSUES.fieldNames()
 
-class IssueTable:
-    """The current-issues table and its per-bucket status counts under ``folder``."""
+    def _numbers(self, kind: str) -> list[int]:
+        return sorted(int(name) for name in folder_names(self.spark, f"{self.folder}/{kind}") if name.isdigit())
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.table = VersionedBuckets(spark, f"{folder}/table", schemas.ISSUES)
-        self.counts = VersionedBuckets(spark, f"{folder}/counts", "project string, status string, issues long")
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one batch of records."""
+        latest_issue_per_key(batch, self.columns).write.mode("append").parquet(f"{self.folder}/batches/{batch_id}")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The record of each issue key that was exported last."""
+        return latest_issue_per_key(self._stored(self.columns), self.columns)
 
     def read_counts(self) -> DataFrame:
-        return (
-            self.counts.read()
-            .groupBy("project", "status")
-            .agg(F.sum("issues").cast("long").alias("issues"))
-            .where(F.col("issues") > 0)
-        )
-
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one batch of records into the buckets its keys fall in."""
-        self.table.drop_superseded(batch_id - 1)
-        self.counts.drop_superseded(batch_id - 1)
-        incoming = batch.withColumn("bucket", bucket_of(F.col("issue_key")))
-        touched = {r[0] for r in incoming.select("bucket").distinct().collect()}
-        stored = self.table.read(before=batch_id, buckets=touched).withColumn("bucket", bucket_of(F.col("issue_key")))
-        merged = latest_issue_per_key(incoming.unionByName(stored), schemas.ISSUES.fieldNames() + ["bucket"])
-        self.table.write(merged, batch_id)
-        written = self.spark.read.schema(schemas.ISSUES).parquet(f"{self.table.root}/v={batch_id}")
-        written = written.withColumn("bucket", bucket_of(F.col("issue_key")))
-        counts = written.groupBy("bucket", "project", "status").agg(F.count(F.lit(1)).alias("issues"))
-        self.counts.write(counts, batch_id)
-
-
-def run_issue_stream(spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int = 1) -> IssueTable:
+        """Current issues per project and status."""
+        latest = latest_issue_per_key(self._stored(STATUS_COLUMNS), STATUS_COLUMNS)
+        return latest.groupBy("project", "status").agg(F.count(F.lit(1)).alias("issues"))
+
+    def compact(self) -> None:
+        """Store the current records; earlier batches aren't read any more. The last one still is, as it may run again."""
+        batches = self._numbers("batches")
+        if batches and not exists(self.spark, f"{self.folder}/compacted/{batches[-1]}/_SUCCESS"):
+            self.read().write.mode("append").parquet(f"{self.folder}/compacted/{batches[-1]}")
+
+    def _stored(self, columns: list[str]) -> DataFrame:
+        schema = StructType([schemas.ISSUES[name] for name in columns])
+        whole = [n for n in self._numbers("compacted") if exists(self.spark, f"{self.folder}/compacted/{n}/_SUCCESS")]
+        since = whole[-1] if whole else 0
+        paths = [f"{self.folder}/compacted/{n}" for n in whole[-1:]]
+        paths += [f"{self.folder}/batches/{n}" for n in self._numbers("batches") if n >= since]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+
+def run_issue_stream(
+    spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int = 1, columns: list[str] | None = None
+) -> IssueTable:
     """Stream exported issue records from ``source_path`` into an :class:`IssueTable`
     under ``folder`` and wait until every available record has been merged.
 
     Records without an id or a key are not merged (the batch scan routes them
     to its rejects).
     """
-    table = IssueTable(spark, folder)
+    table = IssueTable(spark, folder, columns)
     stream = stream_table(spark, source_path, schemas.ISSUES, max_files_per_trigger).where(
         F.col("issue_key").isNotNull() & F.col("issue_id").isNotNull()
     )

@@ -36,9 +36,14 @@ def test_upsert_over_batches_equals_latest_record(spark, medium_dir, tmp_path):
     # a stop in the middle of the last batch: the restart runs it again
     IssueTable(spark, work).merge(parts[-1], len(parts) - 1)
     assert not diff(spark_rows(IssueTable(spark, work).read()), want)
-    # a later file repeating old records changes nothing; a restart picks it up
+    # a later file repeating old records changes nothing; a restart picks it up and rewrites no stored file
+    stored = {f: f.stat().st_mtime_ns for f in (tmp_path / "current/batches").rglob("*.parquet")}
     parts[0].limit(50).coalesce(1).write.mode("append").parquet(src)
     table = run_issue_stream(spark, src, work)
+    assert stored.items() <= {f: f.stat().st_mtime_ns for f in (tmp_path / "current/batches").rglob("*.parquet")}.items()
+    assert not diff(spark_rows(table.read()), want)
+    table.compact()
+    assert len(table.read().inputFiles()) < len(stored)
     assert not diff(spark_rows(table.read()), want)
     latest = jobs.latest_issue_per_key(spark, medium_dir)
     assert spark_rows(table.read_counts()) == spark_rows(latest.groupBy("project", "status").count())
