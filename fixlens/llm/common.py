@@ -11,9 +11,12 @@ from fixlens.session import work_path
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share, and return it as stored.
 
-    This cuts the lineage: later steps reread the files if an executor is lost.
+    This cuts the lineage: later steps reread the files if an executor is lost. Spark deletes the shuffle files
+    of a finished job once the driver has collected its plan as garbage, which can take half an hour. A
+    chain of stored steps would fill the disks until then, so each step first asks for the collection.
     """
     folder = work_path(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex}")
+    df.sparkSession.sparkContext._jvm.System.gc()
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 

@@ -2,18 +2,19 @@
 
 Token-combination prefixes. The tokens of a document are the hashes of its distinct
 word n-grams, in one order for all documents: long n-grams, which are rare, first.
-If two documents are similar enough, they share a token of the prefix of either.
+If two documents are similar enough, they share a token of the prefix of either. Each
+token by which the prefixes are extended is one more that they share.
 
 * A *rare* prefix token, one that few different documents have, is indexed by itself,
   and the documents below it are compared.
 * A *frequent* one comes from a passage or template that many documents hold; comparing
-  them all would take a time that is quadratic in their number. The prefixes of documents
-  with such a token are extended to classes of tokens, and each class a document has
+  them all would take a time that is quadratic in their number. A document with more
+  such tokens than its prefix was extended by has its tokens dealt into classes, and each class
   is indexed as one combination of k tokens. Two similar documents differ in so
   few tokens that one combination at least is equal in both.
 
-If all prefix tokens that two similar documents share are frequent, both have
-combinations; so no link is lost. Candidates are verified on their whole sets.
+If all prefix tokens that two similar documents share are frequent, these are more than the prefixes
+were extended by, so both have combinations and no link is lost. Candidates are verified on their whole sets.
 
 Thousands of near copies can share a combination. They are compared with one of them
 only, the lead. What is similar to the lead is connected. Another document can only be similar to one that
@@ -37,7 +38,10 @@ RARE = 8
 #: Sizes within one level share their number of token classes.
 _LEVELS = np.unique((1.25 ** np.arange(160)).astype(np.int64))
 
-_FEATURES = "id {id}, n long, content long, prefix array<long>, combinations array<long>"
+#: Prefixes are extended by one token for so many of a set.
+_EXTENDED = 10
+
+_FEATURES = "id {id}, n long, content long, prefix array<long>"
 
 
 def token_set(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
@@ -81,6 +85,12 @@ def combinations(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def prefix(tokens: np.ndarray, percent: int) -> np.ndarray:
+    """The first tokens, one of which any similar set shares, and those by which they are extended."""
+    n = len(tokens)
+    return tokens[:n - _overlap(n, percent) + 1 + n // _EXTENDED] if n else tokens
+
+
 def _lists(parts: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
     values = np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64)
@@ -107,13 +117,27 @@ def _features(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 n = np.array([len(s) for s in sets], np.int64)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array(n), pa.array([_content(s) if len(s) else None for s in sets], pa.int64()),
-                    _lists([s[:len(s) - _overlap(len(s), percent) + 1] if len(s) else s for s in sets]),
-                    _lists([combinations(s, percent) if len(s) else s for s in sets]),
-                ], ["id", "n", "content", "prefix", "combinations"])
+                    _lists([prefix(s, percent) for s in sets]),
+                ], ["id", "n", "content", "prefix"])
 
     return docs.mapInArrow(run, _FEATURES.format(id=docs.schema["id"].dataType.simpleString()))
 
 
+def _combined(sets: DataFrame, percent: int) -> DataFrame:
+    """(content, n, keys): the combinations of each set."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), 1000):
+                batch = whole.slice(at, 1000)
+                tokens = [np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([len(t) for t in tokens], pa.int64()), _lists([combinations(t, percent) for t in tokens])],
+                    ["content", "n", "keys"],
+                )
+
+    return sets.mapInArrow(run, "content long, n long, keys array<long>")
+
+
 def _members(index: DataFrame) -> DataFrame:
     """Index rows (key, content, n) whose key has two different contents at least, with the key's number of ``rows``."""
     shared = index.groupBy("key").agg(
@@ -206,20 +230,23 @@ def similar_groups(
     some = features.where("n > 0")
     singles = keep(_members(some.select(F.explode("prefix").alias("key"), "content", "n")), "ngram-tokens")
     rare = singles.where(F.col("rows") <= RARE).select("key", "content", "n")
-    frequent = singles.where(F.col("rows") > RARE).select("content").distinct()
-    extended = some.join(frequent, "content", "left_semi")
-    combined = keep(_members(extended.select(F.explode("combinations").alias("key"), "content", "n")), "ngram-combinations")
+    ids = some.groupBy("content").agg(F.min("id").alias("id"))
+    # The smallest similar set has percent of n tokens, and its prefix is the one extended least.
+    least = F.floor(F.ceil(F.col("n") * percent / 100) / _EXTENDED)
+    frequent = singles.where(F.col("rows") > RARE).groupBy("content", "n").count().where(F.col("count") > least)
+    chosen = ids.join(frequent, "content", "left_semi").select("id")
+    extended = keep(_combined(_token_sets(docs, chosen, size), percent), "ngram-extended")
+    combined = keep(_members(extended.select(F.explode("keys").alias("key"), "content", "n")), "ngram-combinations")
     to_lead = keep(_leads(combined), "ngram-leads")
 
     left, right = (rare.toDF("key", f"content_{s}", f"n_{s}") for s in "ab")
     pairs = left.join(right, "key").where("content_a < content_b").where(_near("n_a", "n_b", percent))
     pairs = pairs.select(F.col("content_b").alias("src"), F.col("content_a").alias("dst")).union(to_lead).distinct()
-    ids = some.groupBy("content").agg(F.min("id").alias("id"))
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
         pairs = keep(pairs, f"{name}-pairs")
         needed = ids.join(pairs.select(F.explode(F.array("src", "dst")).alias("content")).distinct(), "content", "left_semi")
-        return keep(_compared(pairs, keep(_token_sets(docs, needed.select("id"), size), f"{name}-sets"), percent), name)
+        return keep(_compared(pairs, _token_sets(docs, needed.select("id"), size), percent), name)
 
     def connect(links: DataFrame) -> DataFrame:
         nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
