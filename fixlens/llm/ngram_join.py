@@ -265,16 +265,20 @@ def _past_the_lead(compared: DataFrame, labels: DataFrame, percent: int) -> Data
     Let a and b be the numbers of tokens in which they differ from the lead, and d the most in which they may
     differ from each other. They share (a + b - d) / 2 of these tokens at least. If both
     lack fewer tokens of the lead than that, they share one that the lead doesn't have.
+    The first that they share has all the others behind it in both, so it can't stand near the end of either.
     """
     label = F.coalesce("group_key", "src").alias("label")
     below = compared.join(labels, F.col("src") == F.col("node"), "left").select("dst", "src", "similar", "n_src", "n_dst", "apart", "more", "less", label)
     tokens = F.concat(_flagged("more", False), _flagged("less", True))
-    index = below.select("dst", "src", "similar", F.col("n_src").alias("n"), F.col("n_dst").alias("lead_n"), "apart", "label", F.explode(tokens).alias("t"))
-    index = keep(index.select("dst", "t.token", "t.lacks", "src", "similar", "n", "lead_n", "apart", "label"), "ngram-differences")
+    index = below.select("dst", "src", "similar", F.col("n_src").alias("n"), F.col("n_dst").alias("lead_n"), "apart", "label", F.posexplode(tokens).alias("at", "t"))
+    index = keep(index.select("dst", "t.token", "t.lacks", "src", "similar", "n", "lead_n", "apart", "label", "at"), "ngram-differences")
     x, y = index.where("not similar").alias("x"), index.drop("lead_n", "lacks").alias("y")
     most = (F.col("x.n") + F.col("y.n")) * (100 - percent) / (100 + percent)
     by_lacks = (F.col("y.apart") - most <= F.col("x.lead_n") - F.col("x.n")) & (F.col("x.apart") - most <= F.col("x.lead_n") - F.col("y.n"))
+    shared = (F.col("x.apart") + F.col("y.apart") - most) / 2
+    early = (F.col("x.apart") - F.col("x.at") >= shared) & (F.col("y.apart") - F.col("y.at") >= shared)
     pairs = x.join(y, ["dst", "token"]).where(
+        early &
         (F.col("x.label") != F.col("y.label")) & _near("x.n", "y.n", percent) & (~F.col("x.lacks") | by_lacks)
     )
     return pairs.select(F.least("x.src", "y.src").alias("dst"), F.greatest("x.src", "y.src").alias("src")).distinct()
