@@ -3,7 +3,8 @@
 Template canonicalisation. Numbers, names and units become typed placeholders, so
 "Ann has 3 km to go" and "Bob has 7 miles to go" are one template. Windows of a
 template are joined by their hashes. Where they match, the values in the placeholders are compared
-slot by slot: a question that was only given other parameters uses each new value wherever the old one stood.
+slot by slot. Windows with the question's own values always count. Where values differ and few other words speak for the
+question, each new value must stand wherever the old one stood.
 """
 
 from collections.abc import Iterator
@@ -94,8 +95,9 @@ def find_leaks(
     """Pairs of a document and a question it holds.
 
     A document holds a question if at least ``percent`` of the question's windows of ``size`` template words stand in
-    it, and the values in their placeholders map one to one. Returns the two ids, ``matched`` and
-    ``windows`` (of the question) and ``changed`` (placeholders with another value).
+    it. A window of which more than half are placeholders, some with other values, counts only if no value in it became
+    several ones at that place of the document. Returns the two ids, ``matched`` and ``windows`` (of the question) and
+    ``changed`` (pairs of an old and another new value, at the place with most windows).
 
     A question's first word can be a name in one text and the start of a sentence in another, so
     windows begin at the second. Questions with fewer than ``size`` + 1 words aren't found. Null texts are empty; rows without
@@ -109,16 +111,24 @@ def find_leaks(
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
     met = _windows(texts, size, wanted).join(asked, "window")
     # Windows that lie at the same distance in both texts belong to one place of the document.
+    pairs = F.filter(F.arrays_zip("q_slots", "slots"), lambda v: v["q_slots"] != 0)
     places = met.groupBy("row", "question", (F.col("at") - F.col("q_at")).alias("shift")).agg(
-        F.collect_set("q_at").alias("found"),
-        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("q_slots", "slots")))).alias("values"),
+        F.collect_set(F.struct("q_at", pairs.alias("values"))).alias("met")
     )
-    values = F.filter("values", lambda v: v["q_slots"] != 0)
-    one_to_one = (F.size(F.array_distinct(F.transform(values, lambda v: v["q_slots"]))) == F.size(values)) & (
-        F.size(F.array_distinct(F.transform(values, lambda v: v["slots"]))) == F.size(values))
-    changed = F.size(F.filter(values, lambda v: v["q_slots"] != v["slots"]))
-    found = places.where(one_to_one).groupBy("row", "question").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("found")))).cast("long").alias("matched"), F.min(changed).cast("long").alias("changed")
+    other = lambda v: v["q_slots"] != v["slots"]
+    changed = F.filter("met", lambda w: F.exists(w["values"], other))
+    places = places.withColumn("values", F.array_distinct(F.flatten(F.transform(changed, lambda w: w["values"]))))
+    torn = F.filter("values", lambda v: F.exists("values", lambda o: (o["q_slots"] == v["q_slots"]) & (o["slots"] != v["slots"])))
+    places = places.withColumn("torn", F.transform(torn, lambda v: v["q_slots"]))
+    counts = lambda w: (F.size(w["values"]) * 2 <= size) | ~F.exists(w["values"], other) | ~F.exists(
+        w["values"], lambda v: F.array_contains("torn", v["q_slots"]))
+    places = places.select(
+        "row", "question", F.transform(F.filter("met", counts), lambda w: w["q_at"]).alias("found"),
+        F.size(F.filter("values", other)).cast("long").alias("changed"),
+    )
+    found = places.groupBy("row", "question").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("found")))).cast("long").alias("matched"),
+        F.max_by("changed", F.struct(F.size("found"), -F.col("changed"))).alias("changed"),
     )
     lengths = asked.groupBy("question").agg(F.countDistinct("q_at").alias("windows"))
     return found.join(lengths, "question").where(F.col("matched") * 100 >= F.col("windows") * percent).select(

@@ -123,14 +123,30 @@ def test_questions_are_found_with_other_parameters(spark):
     # Invented questions; the second text gives the first other numbers, units and names.
     asked = "A train leaves Paris at 9 and goes 300 km before it meets Anna who left at 9 and walked for 40 minutes to the bridge"
     other = asked.replace("9", "7").replace("300 km", "120 miles").replace("Paris", "Rome").replace("Anna", "Eve").replace("40", "25")
-    uneven = asked.replace("at 9 and goes", "at 8 and goes")  # one value became two: another question
+    uneven = asked.replace("at 9 and goes", "at 8 and goes")  # one of two equal values was edited
     docs = [(1, "Before it. " + asked + " and after."), (2, "then " + other), (3, uneven), (4, None), (5, ""), (6, "nothing of that kind stands here at all"), (None, asked), (1, None)]
     questions = spark.createDataFrame([(10, asked), (11, None), (12, "short one"), (10, asked)], "item_id long, text string")
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), questions, percent=80)
-    assert sorted((r.doc_id, r.item_id, r.changed > 0) for r in found.collect()) == [(1, 10, False), (2, 10, True)]
+    assert sorted((r.doc_id, r.item_id, r.changed > 0) for r in found.collect()) == [(1, 10, False), (2, 10, True), (3, 10, True)]
     assert find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), questions.where(F.lit(False))).collect() == []
 
 
+def leaks(spark, docs, questions, **options):
+    docs = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(questions)), "item_id long, text string"), **options)
+    return sorted((r.doc_id, r.item_id) for r in found.collect())
+
+
+def test_questions_are_found_when_values_coincide(spark):
+    # Invented questions: different values become equal ones, and equal values become different ones.
+    asked = "Someone buys {} apples and {} pears and then gives half of all the fruit to a friend"
+    assert leaks(spark, [asked.format(4, 4), asked.format(6, 7)], [asked.format(3, 5), asked.format(2, 2)], percent=100) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    # Of tables of numbers, only those count whose values follow the question's.
+    numbers = "the row {} {} {} {} {} {} {} {} {} {} {} {}"
+    row = numbers.format(*[1, 2, 3] * 4)
+    assert leaks(spark, [numbers.format(*[7, 8, 9] * 4), numbers.format(*range(20, 32)), row], [row]) == [(0, 0), (2, 0)]
+
+
 @pytest.mark.parametrize("name", sorted(NOTICES))
 def test_notice_is_found_where_it_stands(spark, name):
     text = NOTICES[name]
