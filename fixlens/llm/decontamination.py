@@ -1,8 +1,9 @@
 """Find documents that hold test questions, also with other numbers, names or units.
 
 Template canonicalisation. Numbers, names and units become typed placeholders, so
-"Ann has 3 km to go" and "Bob has 7 miles to go" are one template. Windows of a
-template are joined by their hashes. Where they match, the values in the placeholders are compared
+"Ann has 3 km to go" and "Bob has 7 miles to go" are one template. Names are known by their capitals, which a
+copy can lack, so windows of the plain words, and with placeholders for numbers and units only, count as well. Windows
+are joined by their hashes. Where they match, the values in the placeholders are compared
 slot by slot. Windows with the question's own values always count. Where values differ and few other words speak for the
 question, each new value must stand wherever the old one stood.
 """
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,16 +43,16 @@ def _of_units() -> np.ndarray:
     return words(Block(0, np.frombuffer(text, np.uint8), np.array([0, len(text)])), _BETWEEN).hashes
 
 
-def template(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a block as placeholders or their own hashes, the values that placeholders stand for
-    (0 elsewhere), and the range of words of each text.
+def forms(block: Block, lowered: Block) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Hashes of the lower-cased words of a block; the words with placeholders for numbers and units, and for names
+    too; and the range of words of each text. ``lowered`` is the block in lower case, which has the same words.
 
     A number is a word of digits, a unit follows one, and a name begins with a capital within a
     sentence, that is after a word and one space, and isn't all capitals.
     """
-    w = words(block, _BETWEEN)
+    w, plain = words(block, _BETWEEN), words(lowered, _BETWEEN).hashes
     if not len(w.start):
-        return w.hashes, w.hashes, w.ranges
+        return plain, [plain, plain], w.ranges
     count = lambda kind: np.concatenate(([0], np.cumsum(kind[block.data])))
     digits, capitals = count(_DIGIT), count(_CAPITAL)
     number = digits[w.end] - digits[w.start] == w.end - w.start
@@ -59,32 +61,39 @@ def template(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.concatenate(([False], number[:-1])) & ~first
     joined = ~first & (w.start - np.concatenate(([0], w.end[:-1])) == 1) & _SPACE[block.data[np.maximum(w.start, 1) - 1]]
     name = joined & _CAPITAL[block.data[w.start]] & (capitals[w.end] - capitals[w.start] < np.maximum(w.end - w.start, 2))
-    unit = before & np.isin(w.hashes, _of_units())
-    kinds = [number, unit, name]
-    return np.select(kinds, [_NUMBER, _UNIT, _NAME], w.hashes), np.select(kinds, [w.hashes] * 3, np.uint64(0)), w.ranges
+    unit = before & np.isin(plain, _of_units())
+    measured = np.select([number, unit], [_NUMBER, _UNIT], plain)
+    return plain, [measured, np.where(name & ~number & ~unit, _NAME, measured)], w.ranges
 
 
 def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None) -> DataFrame:
-    """Template windows of (row, text) rows; if ``wanted`` is given, only those whose low hash bits it has."""
+    """Windows of (row, text) rows in each form that differs; if ``wanted`` is given, only those whose low hash bits it has."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                hashes, values, ranges = template(block)
-                if len(hashes) < size:
+                lowered = pc.utf8_lower(batch.column(1).slice(block.first, len(block.bounds) - 1))
+                plain, templates, ranges = forms(block, next(text_blocks(lowered, lowered.nbytes + 1)))
+                if len(plain) < size:
                     continue
-                windows = shingles(hashes, size)
-                text = np.searchsorted(ranges, np.arange(len(windows)), "right") - 1
-                keep = np.arange(len(windows)) + size <= ranges[text + 1]
-                if wanted is not None:
-                    keep &= wanted[windows & np.uint64((1 << FILTER_BITS) - 1)]
-                at = np.flatnonzero(keep)
-                slots = values[at[:, None] + np.arange(size)].view(np.int64).ravel()
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).take(pa.array(block.first + text[at])), pa.array(windows[at].view(np.int64)),
-                    pa.array((at - ranges[text[at]]).astype(np.int32)),
-                    pa.ListArray.from_arrays(np.arange(0, len(slots) + 1, size, dtype=np.int32), pa.array(slots)),
-                ], ["row", "window", "at", "slots"])
-
+                text = np.searchsorted(ranges, np.arange(len(plain) - size + 1), "right") - 1
+                whole = np.arange(len(text)) + size <= ranges[text + 1]
+                before = None
+                for hashes in (plain, *templates):
+                    windows = shingles(hashes, size)
+                    keep = whole if before is None else whole & (windows != before)
+                    before = windows
+                    if wanted is not None:
+                        keep = keep & wanted[windows & np.uint64((1 << FILTER_BITS) - 1)]
+                    at = np.flatnonzero(keep)
+                    values = np.where(hashes != plain, plain, np.uint64(0))
+                    slots = values[at[:, None] + np.arange(size)].view(np.int64).ravel()
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column(0).take(pa.array(block.first + text[at])), pa.array(windows[at].view(np.int64)),
+                        pa.array((at - ranges[text[at]]).astype(np.int32)),
+                        pa.ListArray.from_arrays(np.arange(0, len(slots) + 1, size, dtype=np.int32), pa.array(slots)),
+                    ], ["row", "window", "at", "slots"])
+
+    texts = texts.withColumn("text", F.make_valid_utf8("text"))
     return texts.mapInArrow(run, _WINDOWS.format(id=texts.schema["row"].dataType.simpleString()))
 
 
@@ -94,8 +103,8 @@ def find_leaks(
 ) -> DataFrame:
     """Pairs of a document and a question it holds.
 
-    A document holds a question if at least ``percent`` of the question's windows of ``size`` template words stand in
-    it. A window of which more than half are placeholders, some with other values, counts only if no value in it became
+    A document holds a question if at least ``percent`` of the question's windows of ``size`` words stand in
+    it, as plain words in any case or as a template. A window of which more than half are placeholders, some with other values, counts only if no value in it became
     several ones at that place of the document. Returns the two ids, ``matched`` and ``windows`` (of the question) and
     ``changed`` (pairs of an old and another new value, at the place with most windows).
 
@@ -123,7 +132,7 @@ def find_leaks(
     counts = lambda w: (F.size(w["values"]) * 2 <= size) | ~F.exists(w["values"], other) | ~F.exists(
         w["values"], lambda v: F.array_contains("torn", v["q_slots"]))
     places = places.select(
-        "row", "question", F.transform(F.filter("met", counts), lambda w: w["q_at"]).alias("found"),
+        "row", "question", F.array_distinct(F.transform(F.filter("met", counts), lambda w: w["q_at"])).alias("found"),
         F.size(F.filter("values", other)).cast("long").alias("changed"),
     )
     found = places.groupBy("row", "question").agg(

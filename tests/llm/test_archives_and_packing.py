@@ -147,6 +147,13 @@ def test_questions_are_found_when_values_coincide(spark):
     assert leaks(spark, [numbers.format(*[7, 8, 9] * 4), numbers.format(*range(20, 32)), row], [row]) == [(0, 0), (2, 0)]
 
 
+def test_questions_are_found_in_any_case(spark):
+    # An invented question full of names and nouns with capitals, one of them beyond ASCII.
+    asked = "Wenn der Vater von Anna dem Übermut der Kinder im Garten mit Geduld begegnet und 7 Äpfel an Peter und Özlem gibt"
+    copies = [asked.lower(), asked.upper(), asked.title(), asked.lower().replace("7", "9")]
+    assert leaks(spark, [*copies, "ganz anderer Text " * 9, None], [asked], percent=100) == [(0, 0), (1, 0), (2, 0), (3, 0)]
+
+
 @pytest.mark.parametrize("name", sorted(NOTICES))
 def test_notice_is_found_where_it_stands(spark, name):
     text = NOTICES[name]
