@@ -66,32 +66,41 @@ def forms(block: Block, lowered: Block) -> tuple[np.ndarray, list[np.ndarray], n
     return plain, [measured, np.where(name & ~number & ~unit, _NAME, measured)], w.ranges
 
 
-def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None) -> DataFrame:
-    """Windows of (row, text) rows in each form that differs; if ``wanted`` is given, only those whose low hash bits it has."""
+def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
+    """Windows of (row, text) rows of each size and in each form that differs.
+
+    With ``wanted``, only those whose low hash bits it has. Without, those that speak for a question: of the last size, all
+    but the first, or of a question that isn't longer, itself.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 lowered = pc.utf8_lower(batch.column(1).slice(block.first, len(block.bounds) - 1))
                 plain, templates, ranges = forms(block, next(text_blocks(lowered, lowered.nbytes + 1)))
-                if len(plain) < size:
-                    continue
-                text = np.searchsorted(ranges, np.arange(len(plain) - size + 1), "right") - 1
-                whole = np.arange(len(text)) + size <= ranges[text + 1]
-                before = None
-                for hashes in (plain, *templates):
-                    windows = shingles(hashes, size)
-                    keep = whole if before is None else whole & (windows != before)
-                    before = windows
-                    if wanted is not None:
-                        keep = keep & wanted[windows & np.uint64((1 << FILTER_BITS) - 1)]
-                    at = np.flatnonzero(keep)
-                    values = np.where(hashes != plain, plain, np.uint64(0))
-                    slots = values[at[:, None] + np.arange(size)].view(np.int64).ravel()
-                    yield pa.RecordBatch.from_arrays([
-                        batch.column(0).take(pa.array(block.first + text[at])), pa.array(windows[at].view(np.int64)),
-                        pa.array((at - ranges[text[at]]).astype(np.int32)),
-                        pa.ListArray.from_arrays(np.arange(0, len(slots) + 1, size, dtype=np.int32), pa.array(slots)),
-                    ], ["row", "window", "at", "slots"])
+                for size in sizes:
+                    if len(plain) < size:
+                        continue
+                    start = np.arange(len(plain) - size + 1)
+                    text = np.searchsorted(ranges, start, "right") - 1
+                    first, end = ranges[text], ranges[text + 1]
+                    whole = start + size <= end
+                    if wanted is None:
+                        whole &= (end - first == size) | ((start > first) & (size == sizes[-1]))
+                    before = None
+                    for hashes in (plain, *templates):
+                        windows = shingles(hashes, size)
+                        keep = whole if before is None else whole & (windows != before)
+                        before = windows
+                        if wanted is not None:
+                            keep = keep & wanted[windows & np.uint64((1 << FILTER_BITS) - 1)]
+                        at = np.flatnonzero(keep)
+                        values = np.where(hashes != plain, plain, np.uint64(0))
+                        slots = values[at[:, None] + np.arange(size)].view(np.int64).ravel()
+                        yield pa.RecordBatch.from_arrays([
+                            batch.column(0).take(pa.array(block.first + text[at])), pa.array(windows[at].view(np.int64)),
+                            pa.array((at - first[at]).astype(np.int32)),
+                            pa.ListArray.from_arrays(np.arange(0, len(slots) + 1, size, dtype=np.int32), pa.array(slots)),
+                        ], ["row", "window", "at", "slots"])
 
     texts = texts.withColumn("text", F.make_valid_utf8("text"))
     return texts.mapInArrow(run, _WINDOWS.format(id=texts.schema["row"].dataType.simpleString()))
@@ -100,6 +109,7 @@ def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None) -> DataFram
 def find_leaks(
     docs: DataFrame, questions: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     question_id: str = "item_id", question_text: str = "text", size: int = 6, percent: int = 50,
+    in_a_row: int = 25,
 ) -> DataFrame:
     """Pairs of a document and a question it holds.
 
@@ -108,38 +118,46 @@ def find_leaks(
     several ones at that place of the document. Returns the two ids, ``matched`` and ``windows`` (of the question) and
     ``changed`` (pairs of an old and another new value, at the place with most windows).
 
+    A document that holds ``in_a_row`` consecutive windows at one place is reported for a question of any length.
+
     A question's first word can be a name in one text and the start of a sentence in another, so
-    windows begin at the second. Questions with fewer than ``size`` + 1 words aren't found. Null texts are empty; rows without
+    windows begin at the second. A question of up to ``size`` words is one window; it is found with other values if at least half of
+    its words aren't placeholders. A question of one word is held by each text with that word. Null texts are empty; rows without
     an id and repeated rows aren't reported apart. Other columns are ignored.
     """
     asked = questions.where(F.col(question_id).isNotNull()).select(F.col(question_id).alias("row"), F.col(question_text).alias("text"))
-    asked = _windows(asked, size, None).where("at > 0").toDF("question", "window", "q_at", "q_slots")
+    asked = _windows(asked, list(range(1, size + 1)), None).where("at > 0 or 2 * size(filter(slots, s -> s != 0)) <= size(slots)")
+    asked = asked.toDF("question", "window", "q_at", "q_slots")
+    sizes = sorted(row["n"] for row in asked.select(F.size("q_slots").alias("n")).distinct().collect())
     wanted = np.zeros(1 << FILTER_BITS, bool)
     for row in asked.select(F.col("window").bitwiseAND((1 << FILTER_BITS) - 1).alias("bits")).distinct().collect():
         wanted[row["bits"]] = True
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("row"), F.col(text_col).alias("text"))
-    met = _windows(texts, size, wanted).join(asked, "window")
+    met = _windows(texts, sizes, wanted).join(asked, "window")
     # Windows that lie at the same distance in both texts belong to one place of the document.
     pairs = F.filter(F.arrays_zip("q_slots", "slots"), lambda v: v["q_slots"] != 0)
     places = met.groupBy("row", "question", (F.col("at") - F.col("q_at")).alias("shift")).agg(
-        F.collect_set(F.struct("q_at", pairs.alias("values"))).alias("met")
+        F.collect_set(F.struct("q_at", F.size("q_slots").alias("words"), pairs.alias("values"))).alias("met")
     )
     other = lambda v: v["q_slots"] != v["slots"]
     changed = F.filter("met", lambda w: F.exists(w["values"], other))
     places = places.withColumn("values", F.array_distinct(F.flatten(F.transform(changed, lambda w: w["values"]))))
     torn = F.filter("values", lambda v: F.exists("values", lambda o: (o["q_slots"] == v["q_slots"]) & (o["slots"] != v["slots"])))
     places = places.withColumn("torn", F.transform(torn, lambda v: v["q_slots"]))
-    counts = lambda w: (F.size(w["values"]) * 2 <= size) | ~F.exists(w["values"], other) | ~F.exists(
+    counts = lambda w: (F.size(w["values"]) * 2 <= w["words"]) | ~F.exists(w["values"], other) | ~F.exists(
         w["values"], lambda v: F.array_contains("torn", v["q_slots"]))
     places = places.select(
-        "row", "question", F.array_distinct(F.transform(F.filter("met", counts), lambda w: w["q_at"])).alias("found"),
+        "row", "question", F.array_sort(F.array_distinct(F.transform(F.filter("met", counts), lambda w: w["q_at"]))).alias("found"),
         F.size(F.filter("values", other)).cast("long").alias("changed"),
     )
+    ahead = F.arrays_zip(F.col("found").alias("at"), F.slice("found", in_a_row, F.greatest(F.size("found"), F.lit(1))).alias("last"))
+    long = F.coalesce(F.exists(ahead, lambda w: w["last"] - w["at"] == in_a_row - 1), F.lit(False))
     found = places.groupBy("row", "question").agg(
+        F.bool_or(long).alias("long"),
         F.size(F.array_distinct(F.flatten(F.collect_list("found")))).cast("long").alias("matched"),
         F.max_by("changed", F.struct(F.size("found"), -F.col("changed"))).alias("changed"),
     )
     lengths = asked.groupBy("question").agg(F.countDistinct("q_at").alias("windows"))
-    return found.join(lengths, "question").where(F.col("matched") * 100 >= F.col("windows") * percent).select(
+    return found.join(lengths, "question").where(F.col("long") | (F.col("matched") * 100 >= F.col("windows") * percent)).select(
         F.col("row").alias(id_col), F.col("question").alias(question_id), "matched", "windows", "changed"
     )

@@ -154,6 +154,16 @@ def test_questions_are_found_in_any_case(spark):
     assert leaks(spark, [*copies, "ganz anderer Text " * 9, None], [asked], percent=100) == [(0, 0), (1, 0), (2, 0), (3, 0)]
 
 
+def test_short_and_long_questions_are_found(spark):
+    # Invented questions of two to six words, and one of 450 words of which a document quotes 200.
+    asked = ["What is the capital of France?", "Who wrote Faust?", "3 + 5", " ".join(f"word{i}x" for i in range(450))]
+    docs = [
+        "Somebody asked: what is the capital of france", "Quiz. What is the capital of Spain?", "They know who wrote Faust, of course.", "What is the capital?",
+        "4 + 6", "so 3 + 5 is", "before it " + " ".join(f"word{i}x" for i in range(100, 300)), " ".join(f"word{i}x" for i in range(100, 120)),
+    ]
+    assert leaks(spark, docs, asked) == [(0, 0), (1, 0), (2, 1), (5, 2), (6, 3)]
+
+
 @pytest.mark.parametrize("name", sorted(NOTICES))
 def test_notice_is_found_where_it_stands(spark, name):
     text = NOTICES[name]
