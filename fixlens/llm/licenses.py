@@ -6,6 +6,7 @@ memory. A document's fingerprints pick templates and places in it, and a banded
 sequence alignment of the words there tells how much of the template matches.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,21 +19,42 @@ from fixlens.llm.blocks import Block, shingles, text_blocks, words
 
 #: Short notices by which texts state their license.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-    "compliance with the License. You may obtain a copy of the License at",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "BSD-permission": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met:",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-    "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "MIT": "Released under the MIT License.",
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     "documentation files (the \"Software\"), to deal in the Software without restriction",
 }
+for _version in ("1.0", "1.1", "2.0"):
+    _named = f"Licensed under the Apache License, Version {_version}"
+    NOTICES[f"Apache-{_version}"] = f"{_named}."
+NOTICES["Apache-2.0-header"] = f"{_named} (the \"License\"); you may not use this file except in " \
+    "compliance with the License. You may obtain a copy of the License at"
+for _short, _family, _versions in (
+    ("GPL", "", ("1", "2", "3")), ("LGPL", "Library ", ("2",)), ("LGPL", "Lesser ", ("2.1", "3")), ("AGPL", "Affero ", ("3",)),
+):
+    for _version in _versions:
+        _id = f"{_short}-{_version}" if "." in _version else f"{_short}-{_version}.0"
+        NOTICES[_id] = f"This work is licensed under the GNU {_family}General Public License, version {_version}."
+        NOTICES[f"{_id}-header"] = (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            f"{_family}General Public License as published by the Free Software Foundation, either version {_version} of the License, "
+            "or (at your option) any later version."
+        )
+for _short, _long in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        NOTICES[f"CC-{_short}-{_version}"] = f"Licensed under CC {_short} {_version}."
+        NOTICES[f"CC-{_short}-{_version}-header"] = f"This work is licensed under a Creative Commons {_long} {_version}"
+
+#: Names and versions in the first lines of a notice, by which it differs from those of other licenses.
+_TELLING = re.compile(
+    r"(?:GNU )?(?:(?:Lesser|Library|Affero) )?General Public License(?:,?\s+version [\d.]+)?|version [\d.]+ of the License"
+    r"|(?:Apache|Mozilla Public|Eclipse Public|Boost Software|Artistic|Free Documentation|MIT|ISC) License"
+    r"(?:\s*[,-]?\s*(?:version|v\.?) ?[\d.]+)?|CC BY[A-Z-]* [\d.]+|Creative Commons Attribution[A-Z-]* [\d.]+|CC0 [\d.]+", re.IGNORECASE)
+_FIRST_LINES = 400
 
 _CODE = np.arange(256)
 _BETWEEN = ~(((_CODE >= 48) & (_CODE < 58)) | ((_CODE >= 65) & (_CODE < 91)) | ((_CODE >= 97) & (_CODE < 123)) | (_CODE >= 128))
@@ -65,11 +87,15 @@ def align(template: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int,
     return max(row.values(), key=lambda o: (o[0], o[1] - o[2]), default=best[0])
 
 
+def _hashes(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return words(Block(0, data, np.array([0, len(data)])), _BETWEEN).hashes
+
+
 def _index(templates: dict[str, str]) -> tuple[dict[str, np.ndarray], dict[int, list[tuple[str, int]]]]:
     hashes, index = {}, defaultdict(list)
     for name, text in templates.items():
-        data = np.frombuffer(text.encode(), np.uint8)
-        hashes[name] = words(Block(0, data, np.array([0, len(data)])), _BETWEEN).hashes
+        hashes[name] = _hashes(text)
         grams = shingles(hashes[name], _GRAM)
         for at in fingerprints(hashes[name]):
             index[int(grams[at])].append((name, int(at)))
@@ -83,20 +109,28 @@ def find_licenses(
     ``start`` and ``end`` (code points, end exclusive).
 
     ``templates`` maps names to notices, ``NOTICES`` by default; each task indexes them, so they should be a library
-    of notices, not a corpus. At least ``percent`` of a template's words must match in order. Where notices
+    of notices, not a corpus. At least ``percent`` of a template's words must match in order, and the license's name
+    and version in its first lines without a word between them. Where notices
     overlap, the one with the most matched words is reported, of equals the first by name. Null texts hold none.
     Rows without an id and repeated rows are reported as they come. Other columns are ignored.
     """
     hashes, index = _index(NOTICES if templates is None else templates)
     known = np.array(sorted(index), np.uint64)
+    telling = {
+        name: [_hashes(m[0]).tobytes() for m in _TELLING.finditer(text[:_FIRST_LINES])]
+        for name, text in (NOTICES if templates is None else templates).items()
+    }
 
     def of_text(text: np.ndarray, found: np.ndarray, grams: np.ndarray) -> list[tuple[int, int, str, int, int]]:
         """(-matches, -coverage, template, first word, last word) at the places that the index names, best first."""
         notices = []
         for name, at in {(name, int(at) - k) for at in found for name, k in index[int(grams[at])]}:
             template, low = hashes[name], max(0, at - _BAND)
-            matches, first, last = align(template, text[low:at + len(template) + _BAND], at - low)
-            if 100 * matches >= percent * len(template):
+            near = text[low:max(0, at + len(template) + _BAND)]
+            if 100 * np.isin(template, near).sum() < percent * len(template) or any(t not in near.tobytes() for t in telling[name]):
+                continue
+            matches, first, last = align(template, near, at - low)
+            if 100 * matches >= percent * len(template) and all(t in near[first:last + 1].tobytes() for t in telling[name]):
                 notices.append((-matches, -(100 * matches // len(template)), name, low + first, low + last))
         return sorted(notices)
 

@@ -172,3 +172,15 @@ def test_notice_is_found_where_it_stands(spark, name):
     assert [(r.doc_id, r.license, r.coverage) for r in sorted(found, key=lambda r: r.doc_id)] == [(1, name, 100), (4, name, 100)]
     first = next(r for r in found if r.doc_id == 1)
     assert first.start == 10 and text.startswith(("é before.\n" + text)[first.start:first.end])
+
+
+def test_notices_of_neighbouring_licenses_are_told_apart(spark):
+    gpl = NOTICES["GPL-3.0-header"]
+    texts = {
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        gpl.replace("General", "Lesser General"): ["LGPL-3.0-header"], gpl.replace("version 3", "version 2"): ["GPL-2.0-header"],
+        "Licensed under CC BY-ND 4.0.": ["CC-BY-ND-4.0"], "Licensed under CC BY 3.0.": ["CC-BY-3.0"], "Licensed under CC BY 7.0.": [],
+        "Released under the Other License.": [], "This work is licenced under the GNU General Public License, version 3.": ["GPL-3.0"],
+    }
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[r.license for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
