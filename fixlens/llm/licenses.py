@@ -3,12 +3,16 @@
 Winnowed fingerprints. A notice keeps the least hash of every few neighbouring word n-grams.
 The fingerprints of all templates form an inverted index, which a task holds in
 memory. A document's fingerprints pick templates and places in it, and a banded
-sequence alignment of the words there tells how much of the template matches.
+sequence alignment of the words there tells how much of the template matches. A full license text is aligned by the
+longest chain of its fingerprints, so lines put into it don't end the match and its length costs little.
 """
 
+import json
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fixlens.llm.blocks import Block, shingles, text_blocks, words
 
-#: Short notices by which texts state their license.
+#: Short notices by which texts state their license, and full license texts.
 NOTICES = {
     "BSD-permission": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
     "that the following conditions are met:",
@@ -48,12 +52,32 @@ for _short, _long in {
     for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
         NOTICES[f"CC-{_short}-{_version}"] = f"Licensed under CC {_short} {_version}."
         NOTICES[f"CC-{_short}-{_version}-header"] = f"This work is licensed under a Creative Commons {_long} {_version}"
+    NOTICES[f"CC-{_short}-4.0-title"] = f"Creative Commons {_long} 4.0 International Public License"
+for _version in ("1.0", "2.0"):
+    NOTICES[f"EPL-{_version}-title"] = f"Eclipse Public License - v {_version} THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS " \
+        "ECLIPSE PUBLIC LICENSE"
+
+NOTICES |= {
+    "AGPL-3.0-title": "GNU Affero General Public License Version 3, 19 November 2007",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
+    "BSL-1.0": "Distributed under the Boost Software License, Version 1.0.",
+    "CC0-1.0": "Licensed under CC0 1.0.",
+    "EPL-1.0-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0",
+    "EPL-2.0-header": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    "ISC": "Released under the ISC License.",
+    "MPL-1.1-header": "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use "
+    "this file except in compliance with the License.",
+    "MPL-2.0-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    **json.loads(resources.files("fixlens.llm").joinpath("license_texts.json").read_text("utf-8")),
+}
 
 #: Names and versions in the first lines of a notice, by which it differs from those of other licenses.
 _TELLING = re.compile(
     r"(?:GNU )?(?:(?:Lesser|Library|Affero) )?General Public License(?:,?\s+version [\d.]+)?|version [\d.]+ of the License"
     r"|(?:Apache|Mozilla Public|Eclipse Public|Boost Software|Artistic|Free Documentation|MIT|ISC) License"
-    r"(?:\s*[,-]?\s*(?:version|v\.?) ?[\d.]+)?|CC BY[A-Z-]* [\d.]+|Creative Commons Attribution[A-Z-]* [\d.]+|CC0 [\d.]+", re.IGNORECASE)
+    r"(?:\s*[,-]?\s*(?:version|v\.?)? ?[\d.]+)?|BSD \d-Clause|CC BY[A-Z-]* [\d.]+|Attribution[A-Z-]* [\d.]+|CC0 [\d.]+", re.IGNORECASE)
 _FIRST_LINES = 400
 
 _CODE = np.arange(256)
@@ -61,6 +85,9 @@ _BETWEEN = ~(((_CODE >= 48) & (_CODE < 58)) | ((_CODE >= 65) & (_CODE < 91)) | (
 
 _GRAM, _NEIGHBOURS, _BAND = 3, 2, 8
 
+#: Templates of more words are aligned by chains.
+_LONG = 100
+
 
 def fingerprints(hashes: np.ndarray) -> np.ndarray:
     """Places of the word n-grams that are the least of some run of neighbours."""
@@ -87,6 +114,42 @@ def align(template: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int,
     return max(row.values(), key=lambda o: (o[0], o[1] - o[2]), default=best[0])
 
 
+def chains(template: np.ndarray, text: np.ndarray, anchors: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+    """As ``align``, for each copy of a long template: ``anchors`` are places in the text and the template with equal n-grams.
+
+    Equal words next to an anchor count, so of a changed passage only runs shorter than an n-gram are missed.
+    """
+    by_shift = sorted(anchors, key=lambda a: a[0] - a[1])
+    shifts = np.array([at - k for at, k in by_shift])
+    # Copies lie at least a template apart; what is put into one copy moves its anchors by less.
+    cuts = [0, *(np.flatnonzero(np.diff(shifts) > len(template) // 4) + 1), len(shifts)]
+    for a, b in zip(cuts, cuts[1:]):
+        ends: list[int] = []
+        last: list[int] = []
+        before, copy = [-1] * (b - a), sorted(by_shift[a:b], key=lambda x: (x[0], -x[1]))
+        for i, (_, k) in enumerate(copy):
+            n = bisect_left(ends, k)
+            before[i] = last[n - 1] if n else -1
+            ends[n:n + 1], last[n:n + 1] = [k], [i]
+        chain, i = [], last[-1]
+        while i >= 0:
+            chain.append(copy[i])
+            i = before[i]
+        count, first, to, k_to = 0, -1, 0, 0
+        for at, k in reversed(chain):
+            passed = max(to - at, k_to - k, 0)
+            if passed >= _GRAM:
+                continue
+            at, k = at + passed, k + passed
+            while at > to and k > k_to and text[at - 1] == template[k - 1]:
+                at, k = at - 1, k - 1
+            start = at
+            while at < len(text) and k < len(template) and text[at] == template[k]:
+                at, k = at + 1, k + 1
+            count, first, to, k_to = count + at - start, start if first < 0 else first, at, k
+        yield count, first, to - 1
+
+
 def _hashes(text: str) -> np.ndarray:
     data = np.frombuffer(text.encode(), np.uint8)
     return words(Block(0, data, np.array([0, len(data)])), _BETWEEN).hashes
@@ -123,8 +186,21 @@ def find_licenses(
 
     def of_text(text: np.ndarray, found: np.ndarray, grams: np.ndarray) -> list[tuple[int, int, str, int, int]]:
         """(-matches, -coverage, template, first word, last word) at the places that the index names, best first."""
-        notices = []
-        for name, at in {(name, int(at) - k) for at in found for name, k in index[int(grams[at])]}:
+        notices, short, long = [], set(), defaultdict(list)
+        for at in found.tolist():
+            for name, k in index[int(grams[at])]:
+                if len(hashes[name]) > _LONG:
+                    long[name].append((at, k))
+                else:
+                    short.add((name, at - k))
+        for name, anchors in long.items():
+            # Each run of equal words has its anchors, so fewer than one for 50 words can't cover a template.
+            if len(anchors) * 50 < len(hashes[name]):
+                continue
+            for matches, first, last in chains(hashes[name], text, anchors):
+                if 100 * matches >= percent * len(hashes[name]) and all(t in text[first:last + 1].tobytes() for t in telling[name]):
+                    notices.append((-matches, -(100 * matches // len(hashes[name])), name, first, last))
+        for name, at in short:
             template, low = hashes[name], max(0, at - _BAND)
             near = text[low:max(0, at + len(template) + _BAND)]
             if 100 * np.isin(template, near).sum() < percent * len(template) or any(t not in near.tobytes() for t in telling[name]):

@@ -184,3 +184,12 @@ def test_notices_of_neighbouring_licenses_are_told_apart(spark):
     }
     found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [[r.license for r in found if r.doc_id == i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_full_license_texts_are_found_with_edits(spark):
+    gpl, mit = NOTICES["GPL-3.0-text"].split(" "), NOTICES["MIT-text"]
+    edited = " ".join([*gpl[:2000], *["inserted"] * 30, *gpl[2000:3000], *gpl[3200:]])
+    docs = [(1, f"{edited} between {mit} and again {mit}"), (2, " ".join(gpl[:1000])), (3, " ".join(gpl).replace("GENERAL", "AFFERO GENERAL", 1))]
+    found = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r.license, r.coverage > 95) for r in sorted(found, key=lambda r: r.start) if r.doc_id == 1] == [("GPL-3.0-text", True), *[("MIT-text", True)] * 2]
+    assert not any(r.license == "GPL-3.0-text" for r in found if r.doc_id > 1)
