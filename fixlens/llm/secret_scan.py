@@ -25,6 +25,23 @@ _HEX = r"(?<![0-9a-f])[0-9a-f]{16,}"
 _LONG = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{20,}+(?![\p{L}\p{N}])"
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
+#: Words, numbers and versions joined as in paths, file names and identifiers.
+_PART = r"(?:[A-Za-z][a-z]++(?:[A-Z][a-z]++)*+|[A-Z]++|[a-z])?+[0-9]{0,8}+"
+_ORDINARY = rf"(?<![\p{{L}}\p{{N}}+/_=-]){_PART}(?:[/_=+-]{_PART})*+(?![\p{{L}}\p{{N}}+/_=-])"
+
+#: Words that paths and identifiers often hold, for texts that have few of either.
+_NAMES = (
+    "about account admin android api app archive article assets author backup bin blog book build cache category chapter class client "
+    "cloud code comment common company component config contact content core css data default design detail dev docs document download "
+    "edit email en event example export feature file font forum gallery get global group guide header help history home html http icon "
+    "image img import index info install item java job js key language large lib library license link list local login mail main manager "
+    "map media menu message mobile model module music name network new news number object online order org package page panel photo "
+    "picture player plugin post press price private product profile project public query question read release request research review "
+    "script search section secure server service session set shop simple site size small software source src staff start state static "
+    "status store story style summary support system tag team template test text theme time title tool topic type update upload url user "
+    "util value version video view web week widget wiki window work world xml zone"
+).split()
+
 
 def strict_spans(text: Column) -> Column:
     """Assignments, access key ids and hexadecimal strings, by start, then kind."""
@@ -69,17 +86,41 @@ def _model(seen: list[int], size: int) -> list[float]:
     return [(seen[first * size + second] + 5 * share[second]) / (total[first] + 5) for first in range(size) for second in range(size)]
 
 
+def _composed(name: Column) -> Column:
+    """An ordinary string with digits and separators around a word: a dated path, a file name, a long number or a versioned identifier."""
+    number = lambda seed, below: F.pmod(F.xxhash64(name, F.lit(seed)), F.lit(below))
+    other = lambda seed: F.get(F.array(*map(F.lit, _NAMES)), number(seed, len(_NAMES)).cast("int"))
+    day = F.date_add(F.lit("1995-01-01").cast("date"), number(0, 13000).cast("int"))
+    dated = lambda form: F.date_format(day, form)
+    small, large = number(1, 30).cast("string"), number(2, 1000000).cast("string")
+    forms = [
+        F.concat_ws("/", other(3), dated("yyyy/MM/dd"), name), F.concat_ws("-", name, other(4), dated("yyyy-MM-dd")),
+        F.concat_ws("_", other(5), dated("yyyyMMdd"), name), F.concat(name, F.lit("_"), other(6), F.lit("_v"), small),
+        F.concat(other(7), F.lit("/"), name, small, F.lit("/"), large), F.concat(F.initcap(other(8)), F.initcap(name), F.initcap(other(9)), small),
+        F.upper(F.concat_ws("_", name, other(10), small)), F.concat(other(11), F.lit("="), F.abs(F.xxhash64(name)).cast("string"), F.lit("-"), name),
+        F.concat(name, F.initcap(other(12)), F.initcap(other(13)), F.initcap(other(14))),
+    ]
+    return F.get(F.array(*forms), number(15, len(forms)).cast("int"))
+
+
 def samples_from(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", documents: int = 2000) -> DataFrame:
-    """Labelled samples: words of a bounded sample of ``documents`` texts, and random strings made from their digests.
+    """Labelled samples: ordinary words, paths and identifiers, and random strings made from their digests.
 
-    The sample takes the rows of the least hashes, so it is the same for each run.
+    The ordinary ones stand in a bounded sample of ``documents`` texts, outside of what the patterns find, or are composed of their
+    words and common names, so that digits and separators are seen in any corpus. The sample takes the rows of the
+    least hashes, so it is the same for each run.
     """
     chosen = docs.select(F.xxhash64(id_col).alias("order")).distinct().orderBy("order").limit(documents)
     few = docs.select(F.xxhash64(id_col).alias("order"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "order")
-    word = few.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z_-]{6,}"), F.lit(0))).alias("value")).distinct()
+    clean = F.regexp_replace("text", f"{_ASSIGN}|{_ACCESS}|{_HEX}", " ")
+    found = few.select(F.explode(F.regexp_extract_all(clean, F.lit(_ORDINARY), F.lit(0))).alias("value")).where(F.char_length("value") >= 6)
+    names = docs.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(_NAMES)), " ")).alias("value"))
+    word = found.union(names).distinct()
+    composed = F.when(F.col("value").rlike("^[A-Za-z]+$"), _composed(F.col("value"))).otherwise(F.col("value"))
     digest = F.sha2("value", 256)
     made = F.when(F.ascii(digest) % 2 == 0, F.substring(digest, 1, 32)).otherwise(F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))
-    return word.select("value", F.lit(False).alias("random")).union(word.select(made, F.lit(True)))
+    labelled = lambda value, random: F.struct(value.alias("value"), F.lit(random).alias("random"))
+    return word.select(F.inline(F.array(labelled(F.col("value"), False), labelled(composed, False), labelled(made, True))))
 
 
 def likelihood_ratio(value: Column, ratios: list[float]) -> Column:

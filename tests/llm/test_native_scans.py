@@ -1,5 +1,7 @@
 """Personal data, secrets and quality rules against plain searches of invented texts."""
 
+import base64
+import hashlib
 import re
 from collections import Counter
 
@@ -80,6 +82,22 @@ def test_models_tell_random_strings_from_words(spark):
     assert right >= 0.97 * 202 and judged.where("said and not random").isEmpty()
 
 
+def test_paths_and_identifiers_are_not_secrets(spark):
+    # Made-up clean strings that no sample holds, and made-up random ones.
+    clean = [
+        "site.org/blog/2024/01/15/quarterly-report", "backup_20231130_final_copy", "assets/img/banner-1920x1080-dark", "MAX_RETRY_ATTEMPTS_2024",
+        "docs/release-notes/v2/2023-11-30/overview", "x86_64-unknown-linux-gnu", "ISBN-978-3-16-148410-0", "projects/alpha/src/main/java/Application",
+        "site.com/questions/11227809/why-is-processing-a-sorted-array-faster",
+    ]
+    made = [base64.b64encode(hashlib.sha256(str(i).encode()).digest()).decode()[:32] for i in range(200)]
+    corpus = table(spark, invented(300, 2))
+    ratios = secret_scan.train(secret_scan.samples_from(corpus))
+    found = secret_scan.find_secrets(table(spark, [f"see {t} there" for t in clean + made]), ratios).collect()
+    hits = {r.doc_id for r in found if r.secrets}
+    assert [t for i, t in enumerate(clean) if i in hits] == []
+    assert len(hits) >= 0.97 * len(made)
+
+
 def measures(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
