@@ -1,11 +1,11 @@
 """Find and remove long byte strings that occur earlier in the corpus.
 
-A sparse suffix array. Sorting a suffix for every byte of a corpus would move many
-times its size, so suffixes are sampled: each window of ``length`` bytes picks the
+A hash join of windows. Comparing the text at every byte of a corpus would move many
+times its size, so places are sampled: each window of ``length`` bytes picks the
 least hash among its k-grams, and the picked places, one in about 35 bytes, are
 anchors. Equal windows pick the same anchor at the same place within them.
 
-1. Anchors go to ranges of their suffix's leading k-gram. Each range is sorted by k-gram, by the
+1. Anchors go to ranges of the hash of their k-gram. Each range is sorted by k-gram, by the
    text of all windows that chose the anchor, and by place; neighbours are compared.
    All windows of a later copy of such a text are repeats.
 2. Where texts share a k-gram but differ around it, single windows may still repeat.
