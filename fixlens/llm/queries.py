@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from fixlens.llm import personal_data, quality_rules, secret_scan, spans
 from fixlens.llm.common import utf8_crc32
 from fixlens.llm.decontamination import find_leaks
+from fixlens.llm.language import learn_languages, name_languages
 from fixlens.llm.licenses import find_licenses
 from fixlens.llm.ngram_join import similar_groups
 from fixlens.llm.packing import pack_documents
+from fixlens.llm.ranked_search import rank_documents
 from fixlens.llm.repeated_text import remove_repeats
 from fixlens.llm.sharding import assign_shards
 from fixlens.llm.warc import archive_pages
@@ -98,3 +100,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         quality_rules.fails("base").alias("base_failed"), (~quality_rules.fails("v1")).alias("kept"), "failed",
     )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learnt from four fifths of the labelled ones; the others are held out."""
+    docs = _table(spark, folder, "documents")
+    held_out = utf8_crc32(F.col("doc_id").cast("string")) % 5 == 0
+    network = learn_languages(docs.where(~held_out))
+    found = name_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), network)
+    return found.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for each benchmark question by the words they share."""
+    return rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
