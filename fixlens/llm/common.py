@@ -1,6 +1,7 @@
 """Helpers shared by the corpus operators: stored intermediate tables, row numbering, hashes."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +16,20 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     of a finished job once the driver has collected its plan as garbage, which can take half an hour. A
     chain of stored steps would fill the disks until then, so each step first asks for the collection.
     """
+    return keep_until(df, name)[0]
+
+
+def keep_until(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
+    """As :func:`keep`, with a function that deletes the stored rows after their last use."""
     folder = work_path(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex}")
     df.sparkSession.sparkContext._jvm.System.gc()
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+    def drop() -> None:
+        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    return df.sparkSession.read.schema(df.schema).parquet(folder), drop
 
 
 def with_columns(df: DataFrame, new: dict[str, Column]) -> DataFrame:

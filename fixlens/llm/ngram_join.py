@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fixlens.llm.blocks import mix, shingles, text_blocks, words
-from fixlens.llm.common import keep
+from fixlens.llm.common import keep, keep_until
 from fixlens.operators.graph import connected_components
 
 #: A token is frequent if more documents than this have it in their prefix.
@@ -139,9 +139,13 @@ def _combined(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _members(index: DataFrame) -> DataFrame:
-    """Index rows (key, content, n) whose key has two different contents at least, with the key's number of ``rows``."""
+    """Index rows (key, content, n) whose key has two different contents at least, with the key's number of ``rows``.
+
+    The rows are dealt by key once: the count and the join read the same columns, so they share the shuffle.
+    """
+    index = index.repartition("key")
     shared = index.groupBy("key").agg(
-        F.min("content").alias("first"), F.max("content").alias("last"), F.count(F.lit(1)).alias("rows")
+        F.min(F.struct("content", "n")).alias("first"), F.max(F.struct("content", "n")).alias("last"), F.count(F.lit(1)).alias("rows")
     ).where("first != last").drop("first", "last")
     return index.join(shared, "key").distinct()
 
@@ -226,25 +230,29 @@ def similar_groups(
     Other columns of ``docs`` are ignored. Tokens are 56-bit hashes, sets are told apart by 64-bit ones.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.when(F.col(id_col).isNotNull(), F.col(text_col)).alias("text"))
-    features = keep(_features(docs, size, percent), "ngram-features")
+    prefixes, drop_prefixes = keep_until(_features(docs, size, percent), "ngram-prefixes")
+    features = keep(prefixes.drop("prefix"), "ngram-features")
     some = features.where("n > 0")
-    singles = keep(_members(some.select(F.explode("prefix").alias("key"), "content", "n")), "ngram-tokens")
+    singles, drop_singles = keep_until(_members(prefixes.select(F.explode("prefix").alias("key"), "content", "n")), "ngram-tokens")
+    drop_prefixes()
     rare = singles.where(F.col("rows") <= RARE).select("key", "content", "n")
     ids = some.groupBy("content").agg(F.min("id").alias("id"))
     # The smallest similar set has percent of n tokens, and its prefix is the one extended least.
     least = F.floor(F.ceil(F.col("n") * percent / 100) / _EXTENDED)
     frequent = singles.where(F.col("rows") > RARE).groupBy("content", "n").count().where(F.col("count") > least)
     chosen = ids.join(frequent, "content", "left_semi").select("id")
-    extended = keep(_combined(_token_sets(docs, chosen, size), percent), "ngram-extended")
-    combined = keep(_members(extended.select(F.explode("keys").alias("key"), "content", "n")), "ngram-combinations")
+    extended, drop_extended = keep_until(_combined(_token_sets(docs, chosen, size), percent), "ngram-extended")
+    combined, drop_combined = keep_until(_members(extended.select(F.explode("keys").alias("key"), "content", "n")), "ngram-combinations")
+    drop_extended()
     to_lead = keep(_leads(combined), "ngram-leads")
+    drop_combined()
 
     left, right = (rare.toDF("key", f"content_{s}", f"n_{s}") for s in "ab")
     pairs = left.join(right, "key").where("content_a < content_b").where(_near("n_a", "n_b", percent))
-    pairs = pairs.select(F.col("content_b").alias("src"), F.col("content_a").alias("dst")).union(to_lead).distinct()
+    pairs = keep(pairs.select(F.col("content_b").alias("src"), F.col("content_a").alias("dst")).union(to_lead).distinct(), "ngram-first-pairs")
+    drop_singles()
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = keep(pairs, f"{name}-pairs")
         needed = ids.join(pairs.select(F.explode(F.array("src", "dst")).alias("content")).distinct(), "content", "left_semi")
         return keep(_compared(pairs, _token_sets(docs, needed.select("id"), size), percent), name)
 
@@ -255,7 +263,7 @@ def similar_groups(
     compared = compare(pairs, "ngram-first")
     links = compared.where("similar").select("src", "dst")
     with_lead = compared.join(to_lead, ["src", "dst"], "left_semi")
-    further = compare(_past_the_lead(with_lead, connect(links), percent), "ngram-second")
+    further = compare(keep(_past_the_lead(with_lead, connect(links), percent), "ngram-second-pairs"), "ngram-second")
     return _components(features, ids, connect(links.union(further.where("similar").select("src", "dst"))), id_col)
 
 
