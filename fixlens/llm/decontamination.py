@@ -66,11 +66,11 @@ def forms(block: Block, lowered: Block) -> tuple[np.ndarray, list[np.ndarray], n
     return plain, [measured, np.where(name & ~number & ~unit, _NAME, measured)], w.ranges
 
 
-def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> DataFrame:
+def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None = None, asked: int = 0) -> DataFrame:
     """Windows of (row, text) rows of each size and in each form that differs.
 
-    With ``wanted``, only those whose low hash bits it has. Without, those that speak for a question: of the last size, all
-    but the first, or of a question that isn't longer, itself.
+    With ``wanted``, only those whose low hash bits it has. Without, those that speak for a question: all of ``asked`` words
+    but the first, or the question itself if it has fewer than two such windows side by side.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +85,8 @@ def _windows(texts: DataFrame, sizes: list[int], wanted: np.ndarray | None) -> D
                     first, end = ranges[text], ranges[text + 1]
                     whole = start + size <= end
                     if wanted is None:
-                        whole &= (end - first == size) | ((start > first) & (size == sizes[-1]))
+                        short = end - first < 2 * asked
+                        whole &= np.where(short, end - first == size, (start > first) & (size == asked))
                     before = None
                     for hashes in (plain, *templates):
                         windows = shingles(hashes, size)
@@ -121,12 +122,15 @@ def find_leaks(
     A document that holds ``in_a_row`` consecutive windows at one place is reported for a question of any length.
 
     A question's first word can be a name in one text and the start of a sentence in another, so
-    windows begin at the second. A question of up to ``size`` words is one window; it is found with other values if at least half of
-    its words aren't placeholders. A question of one word is held by each text with that word. Null texts are empty; rows without
+    windows begin at the second. A question of fewer than twice ``size`` words is found only as a whole, its first word included, and
+    with other values only if four of its words and half of them aren't placeholders. A single word is no question. Null texts are empty; rows without
     an id and repeated rows aren't reported apart. Other columns are ignored.
     """
     asked = questions.where(F.col(question_id).isNotNull()).select(F.col(question_id).alias("row"), F.col(question_text).alias("text"))
-    asked = _windows(asked, list(range(1, size + 1)), None).where("at > 0 or 2 * size(filter(slots, s -> s != 0)) <= size(slots)")
+    plain = F.size(F.filter("slots", lambda s: s == 0))
+    asked = _windows(asked, list(range(2, 2 * size)), asked=size).where(
+        (F.col("at") > 0) | (plain == F.size("slots")) | ((plain >= 4) & (2 * plain >= F.size("slots")))
+    )
     asked = asked.toDF("question", "window", "q_at", "q_slots")
     sizes = sorted(row["n"] for row in asked.select(F.size("q_slots").alias("n")).distinct().collect())
     wanted = np.zeros(1 << FILTER_BITS, bool)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import zipfile
 import zlib
 from collections import defaultdict
@@ -57,7 +58,7 @@ def test_reads_zip64_directories(tmp_path, monkeypatch):
 
 
 def test_packed_pieces_hold_all_tokens(spark):
-    texts = [*invented(150, 5), "a  b   c \n d", " lead", "end ", "word " * 700, "one two three " * 400]
+    texts = [*invented(150, 5), "a  b   c \n d", " lead", "end ", "word " * 700, "one two three " * 400, "<|endoftext|>", "a <|endoftext|> b<|endoftext|>", "<|endoftext"]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "x", 1)], "doc_id long, text string, length int").repartition(3)
     found = packing.pack_documents(docs, vocabulary(), capacity=64).collect()
     encode = Tokenizer.from_file(vocabulary()).encode
@@ -164,6 +165,30 @@ def test_short_and_long_questions_are_found(spark):
     assert leaks(spark, docs, asked) == [(0, 0), (1, 0), (2, 1), (5, 2), (6, 3)]
 
 
+def test_ordinary_sentences_are_no_short_questions(spark):
+    asked = ["What is the capital city of France?", "Yes", "Who is Ann?"]
+    docs = ["Madrid is the capital city of Spain, and it is large.", "They said yes and went home.", "Who is Bob?", "So what is the capital city of Spain?"]
+    assert leaks(spark, docs, asked) == [(3, 0)]
+
+
+def test_leaks_equal_a_search_of_all_windows(spark):
+    # Made-up lower-case words without numbers, so that a window matches only as it is.
+    rng = random.Random(12)
+    some = lambda n: [rng.choice("abcdefgh") * 2 for _ in range(n)]
+    asked = [some(n) for n in (2, 5, 11, 12, 20, 40)]
+    docs = [some(30) + (q[a:a + rng.randint(2, 40)] if rng.random() < 0.8 else []) + some(5) for q in asked * 6 for a in (0, rng.randrange(len(q)))]
+
+    def held(doc, question):
+        runs = lambda words, n: [tuple(words[i:i + n]) for i in range(len(words) - n + 1)]
+        if len(question) < 12:
+            return tuple(question) in runs(doc, len(question))
+        own = runs(question, 6)[1:]
+        return 2 * sum(w in runs(doc, 6) for w in own) >= len(own)
+
+    expected = [(i, k) for i, doc in enumerate(docs) for k, question in enumerate(asked) if held(doc, question)]
+    assert leaks(spark, [" ".join(d) for d in docs], [" ".join(q) for q in asked]) == expected
+
+
 @pytest.mark.parametrize("name", sorted(NOTICES))
 def test_notice_is_found_where_it_stands(spark, name):
     text = NOTICES[name]
