@@ -64,6 +64,16 @@ ISSUES = _s(
 HISTORY_ITEM = _s(("field", StringType()), ("from_value", StringType()), ("to_value", StringType()))
 HISTORY = _s(("author", StringType()), ("created", TimestampType()), ("items", ArrayType(HISTORY_ITEM)))
 
+COMMIT_PARENTS = _s(("commit_hash", StringType()), ("repo", StringType()), ("parents", ArrayType(StringType())))
+
+WORKLOGS = _s(
+    ("worklog_id", LongType()),
+    ("issue_key", StringType()),
+    ("author", StringType()),
+    ("started", TimestampType()),
+    ("seconds_spent", LongType()),
+)
+
 CHANGELOGS = _s(
     ("issue_id", LongType()),
     ("issue_key", StringType()),

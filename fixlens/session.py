@@ -7,8 +7,9 @@ session; only a local session without one gets a fresh private folder.
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -56,6 +57,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts])
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new folder under the work folder, and read from there.
+
+    Like a checkpoint, this cuts the lineage. But a checkpoint keeps the size that was estimated for its plan, and a chain of joins
+    multiplies such estimates until planning alone takes minutes; stored rows have a known size.
+    """
+    folder = work_path(df.sparkSession, "steps", uuid.uuid4().hex)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies in a folder of any file system that Spark reads; none if there is no such folder."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

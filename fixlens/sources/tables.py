@@ -168,6 +168,14 @@ class Tables:
     def file_change_rows(self) -> DataFrame:
         return file_change_rows(self.spark, self.path("file_changes"))
 
+    @property
+    def commit_parents(self) -> DataFrame:
+        return read_table(self.spark, self.path("commit_parents"), schemas.COMMIT_PARENTS)
+
+    @property
+    def worklogs(self) -> DataFrame:
+        return read_table(self.spark, self.path("worklogs"), schemas.WORKLOGS)
+
     @property
     def stopwords(self) -> DataFrame:
         return word_scan(self.spark, self.path("stopwords"))
