@@ -17,7 +17,7 @@ from fixlens import schemas
 from fixlens.functions import files as ff
 from fixlens.functions import keys, lists, times
 from fixlens.operators import churn, graph, issues, linking, metrics, words
-from fixlens.plans import analytics, audits, storage
+from fixlens.plans import analytics, audits, provenance, relations, storage
 from fixlens.plans.datasets import DEFAULT_SINCE, DEFAULT_TO, BugFixStudy, digest_changes
 from fixlens.sources import snapshots, tables
 from fixlens.sources.tables import Tables
@@ -552,3 +552,29 @@ def first_response_time(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
 def fix_commit_lead_time(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     """Per repository and merge flag: days from fix commits to their bugs' resolution."""
     return analytics.fix_commit_lead_time(study(spark, data_dir, since, to))
+
+
+def merge_fix_delivery(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Per merge and fixed bug: the fix commits that the merge brings in, and how long they waited on their branch."""
+    return provenance.merge_fix_delivery(study(spark, data_dir, since, to), Tables(spark, data_dir).commit_parents)
+
+
+def bug_origin_commits(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Per source file that a bug's fix changed: the last commit that touched it before the report."""
+    return provenance.bug_origin_commits(study(spark, data_dir, since, to))
+
+
+def co_changed_files(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Pairs of files that at least two commits changed together, and how often bug fixes did."""
+    return relations.co_changed_files(study(spark, data_dir, since, to))
+
+
+def duplicate_report_match(spark, data_dir):
+    """Per bug report: the most similar earlier report of its project."""
+    t = Tables(spark, data_dir)
+    return relations.duplicate_report_match(t.issues, t.stopwords, t.lexicon)
+
+
+def expert_rank(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """People by how much the reporters of fixed bugs rely on their comments."""
+    return relations.expert_rank(study(spark, data_dir, since, to))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fixlens.functions import files
 from fixlens.functions.common import days_between
 from fixlens.operators.history import brought_in
+from fixlens.session import stored
 from fixlens.sources.tables import dedup_commits
 
 
@@ -21,3 +22,49 @@ def merge_fix_delivery(study, commit_parents: DataFrame) -> DataFrame:
     return per_bug.join(merges, ["repo", "merge_hash"], "left").select(
         "repo", "merge_hash", "Key", "fix_commits", days_between(F.col("merged"), F.col("first_fix")).alias("wait_days")
     )
+
+
+def bug_origin_commits(study) -> DataFrame:
+    """For each source file that a bug's fix changed, the last commit that touched it before the bug was reported.
+
+    Changes and reports of a file are put in order of time, and a running best passes over them, so a file that every commit changes
+    isn't joined with every fix. Commits linked to the bug itself can't be its origin. Where some of them touched the file before the
+    report, which is rare, that file's earlier changes are looked through for this bug alone.
+    """
+    touched = study.file_changes.where(F.col("old_path").isNotNull()).select(
+        "repo", "commit_hash", F.col("old_path").alias("path"), files.file_name(F.col("old_path"), F.col("new_path")).alias("name")
+    ).where(files.is_source(F.col("name")) & ~files.is_test(F.col("path")))
+    created = study.bug_keys.select(F.col("issue_key").alias("Key"), "created")
+    asked = stored(
+        study.link_keys.select("Key", "repo", "commit_hash").join(touched, ["repo", "commit_hash"]).join(created, "Key").select(
+            "Key", "repo", F.col("commit_hash").alias("fix_hash"), "path", "created"
+        ).distinct()
+    )
+    changes = study.file_change_rows.select("repo", "commit_hash", F.col("new_path").alias("path")).join(
+        asked.select("repo", "path").distinct(), ["repo", "path"], "left_semi"
+    ).distinct()
+    commits = dedup_commits(study.commit_rows.select("repo", "commit_hash", "commit_seq", "committer_ts", "author"))
+    # The least of these is the change with the greatest sequence number, then the smallest hash.
+    change = F.struct((-F.col("commit_seq")).alias("seq"), F.col("commit_hash").alias("hash"), "author", F.col("committer_ts").alias("at"))
+    changes = stored(changes.join(commits, ["repo", "commit_hash"]).select("repo", "path", change.alias("change")))
+
+    reports = asked.select("repo", "path", F.col("created").alias("at"), F.lit(None).cast(changes.schema["change"].dataType).alias("change")).distinct()
+    timeline = changes.select("repo", "path", "change.at", "change").unionByName(reports)
+    earlier = Window.partitionBy("repo", "path").orderBy("at", F.asc("change")).rowsBetween(Window.unboundedPreceding, -1)
+    origins = timeline.withColumn("origin", F.min("change").over(earlier)).where("change is null").select(
+        "repo", "path", F.col("at").alias("created"), "origin"
+    )
+    links = study.link_keys.select("Key", "repo", F.col("commit_hash").alias("hash"))
+    own = links.join(changes.select("repo", "path", "change.hash", "change.at"), ["repo", "hash"]).join(
+        asked.select("Key", "repo", "path", "created").distinct(), ["Key", "repo", "path"]
+    ).where("at < created").select("Key", "repo", "path", "created").distinct()
+    others = own.join(changes, ["repo", "path"]).where("change.at < created").withColumn("hash", F.col("change.hash")).join(
+        links, ["Key", "repo", "hash"], "left_anti"
+    ).groupBy("Key", "repo", "path").agg(F.min("change").alias("other"))
+    marked = own.select("Key", "repo", "path", F.lit(True).alias("own")).join(others, ["Key", "repo", "path"], "left")
+    found = asked.join(origins, ["repo", "path", "created"]).join(marked, ["Key", "repo", "path"], "left")
+    origin = F.when(F.col("own"), F.col("other")).otherwise(F.col("origin"))
+    return found.withColumn("origin", origin).select(
+        "Key", "repo", "fix_hash", "path", F.col("origin.hash").alias("origin_hash"), F.col("origin.author").alias("origin_author"),
+        days_between(F.col("created"), F.col("origin.at")).alias("days_hidden"),
+    )
