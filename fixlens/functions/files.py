@@ -10,6 +10,9 @@ SOURCE_SUFFIXES = (
     ".groovy", ".pl", ".pm", ".t", ".pod", ".sh", ".h", ".php", ".sql_in", ".py_in",
 )
 
+# The same list with '.cpp' and '.rb' as suffixes of their own.
+SEPARATE_SUFFIXES = tuple(s for s in SOURCE_SUFFIXES if s != ".cpp.rb") + (".cpp", ".rb")
+
 # Substrings of a path that mark test code, compared case-sensitively.
 TEST_PATH_CLUES = ("test/", "tests/", "/test")
 

@@ -17,7 +17,7 @@ from fixlens import schemas
 from fixlens.functions import files as ff
 from fixlens.functions import keys, lists, times
 from fixlens.operators import churn, graph, issues, linking, metrics, words
-from fixlens.plans import analytics, audits, provenance, relations, storage
+from fixlens.plans import analytics, audits, effort, provenance, relations, storage
 from fixlens.plans.datasets import DEFAULT_SINCE, DEFAULT_TO, BugFixStudy, digest_changes
 from fixlens.sources import snapshots, tables
 from fixlens.sources.tables import Tables
@@ -578,3 +578,13 @@ def duplicate_report_match(spark, data_dir):
 def expert_rank(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     """People by how much the reporters of fixed bugs rely on their comments."""
     return relations.expert_rank(study(spark, data_dir, since, to))
+
+
+def rule_correction_audit(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Fixed bugs whose commit dates or churn change under corrected date and suffix rules."""
+    return audits.rule_correction_audit(study(spark, data_dir, since, to))
+
+
+def work_hours_forecast(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Hours that new bugs will take, learnt from the hours logged on those resolved before."""
+    return effort.work_hours_forecast(study(spark, data_dir, since, to), Tables(spark, data_dir).worklogs)

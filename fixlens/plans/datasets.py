@@ -7,7 +7,7 @@ records, the links, the de-duplicated commits) are built once per study, so
 Spark reuses their shuffles within a query.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 from functools import cached_property
 
@@ -38,7 +38,11 @@ def digest_changes(items: DataFrame, key_cols: list[str], stopwords=None, lexico
 
 @dataclass
 class BugFixStudy:
-    """Inputs and period of one run. ``to`` is an instant: a date means its midnight (UTC)."""
+    """Inputs, period and rules of one run. ``to`` is an instant: a date means its midnight (UTC).
+
+    First and last commit dates follow the local-clock texts of the log, or the instants if ``dates_by_instant``. Files
+    whose names end with one of ``source_suffixes`` are source code.
+    """
 
     projects: DataFrame
     issues: DataFrame
@@ -50,6 +54,8 @@ class BugFixStudy:
     since: datetime = DEFAULT_SINCE
     to: datetime = DEFAULT_TO
     top_k: int = words.TOP_K
+    dates_by_instant: bool = False
+    source_suffixes: tuple = ff.SOURCE_SUFFIXES
     checkpoint_shared: bool = False
     extra: dict = field(default_factory=dict)
 
@@ -83,6 +89,12 @@ class BugFixStudy:
             self.extra["materialized"] = True
         return self
 
+    def with_rules(self, **rules) -> "BugFixStudy":
+        """The same study under other rules. Bugs, links and file changes don't depend on these, so both share them."""
+        other = replace(self, **rules)
+        other.__dict__.update({name: getattr(self, name) for name in ("bug_records", "bug_keys", "link_keys", "links", "file_changes")})
+        return other
+
     def _shared(self, df: DataFrame) -> DataFrame:
         """A sub-plan used by several branches: checkpointed when the study asks for it."""
         if not self.checkpoint_shared:
@@ -199,7 +211,7 @@ class BugFixStudy:
     @cached_property
     def commit_churn(self) -> DataFrame:
         """The 15 churn measures of each linked commit that changed files."""
-        return churn.commit_churn(self.file_changes)
+        return churn.commit_churn(self.file_changes, self.source_suffixes)
 
     def message_pieces(self) -> DataFrame:
         return self.links.select("Key", "repo", "commit_hash", "repo_pos", "commit_seq", "message")
@@ -208,15 +220,16 @@ class BugFixStudy:
     def commit_facts(self) -> DataFrame:
         """Per bug with links: counts, people, dates and churn (no message digest)."""
         joined = self.links.join(self.commit_churn, ["repo", "commit_hash"], "left")
+        by = lambda person: f"{person}_ts" if self.dates_by_instant else f"{person}_iso"
         return joined.groupBy("Key").agg(
             F.max(F.col("is_merge").cast("int")).alias("HasMergeCommit"),
             F.count(F.lit(1)).alias("NoCommits"),
             F.count_distinct("author").alias("NoAuthors"),
             F.count_distinct("committer").alias("NoCommitters"),
-            F.min_by("author_ts", "author_iso").alias("AuthorsFirstCommitDate"),
-            F.max_by("author_ts", "author_iso").alias("AuthorsLastCommitDate"),
-            F.min_by("committer_ts", "committer_iso").alias("CommittersFirstCommitDate"),
-            F.max_by("committer_ts", "committer_iso").alias("CommittersLastCommitDate"),
+            F.min_by("author_ts", by("author")).alias("AuthorsFirstCommitDate"),
+            F.max_by("author_ts", by("author")).alias("AuthorsLastCommitDate"),
+            F.min_by("committer_ts", by("committer")).alias("CommittersFirstCommitDate"),
+            F.max_by("committer_ts", by("committer")).alias("CommittersLastCommitDate"),
             *[F.sum(F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in schemas.CHURN_COLUMNS],
         )
 
@@ -386,7 +399,7 @@ class BugFixStudy:
         rows = rows.join(registry, "Project", "inner")
         name = ff.file_name(F.col("old_path"), F.col("new_path"))
         path = ff.file_path(F.col("old_path"), F.col("new_path"))
-        src = ff.is_source(name)
+        src = ff.is_source(name, self.source_suffixes)
         return rows.select(
             "Project", "Manager", "Category", "Key",
             F.col("commit_hash").alias("CommitHash"),

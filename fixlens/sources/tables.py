@@ -62,7 +62,8 @@ def project_scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """The registry as ';'-separated text with the header
     ``Name;Owner;Manager;Category;JiraName;JiraRepository;GitRepository;Released;Site``."""
     raw = spark.read.csv(
-        path, sep=";", header=True, schema=_csv_registry_schema(), enforceSchema=True,
+        path, sep=";", header=True, schema=_csv_registry_schema(), enforceSchema=True, quote='"', escape='"', multiLine=True,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="",
     )
     return raw.toDF(*schemas.PROJECTS.fieldNames())
 
