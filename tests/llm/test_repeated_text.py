@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from fixlens.llm.repeated_text import remove_repeats
+from fixlens.llm.repeated_text import remove_repeats, run_type, sort_by_text
 
 
 def by_all_windows(rows, length):
@@ -33,9 +34,9 @@ def test_equals_search_of_all_windows(spark):
     rows += [rows[5], rows[6], "a" * 700, "ab" * 90, "x" * 99, "x" * 100, "x" * 101, "", None]
     rng.shuffle(rows)
     rows = [(3 * i - 50, t) for i, t in enumerate(rows)]
-    for length in (100, 30):
+    for length, bucket_bytes in ((100, 1 << 20), (100, 400), (30, 2000)):
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-        found = remove_repeats(docs, length=length).collect()
+        found = remove_repeats(docs, length=length, bucket_bytes=bucket_bytes).collect()
         assert {r.doc_id: bytes(r.kept) for r in found} == by_all_windows(rows, length)
         for r in found:
             assert sum(s.end - s.start for s in r.removed) + len(r.kept) == len((dict(rows)[r.doc_id] or "").encode())
@@ -47,3 +48,13 @@ def test_odd_rows(spark):
     found = sorted((r.doc_id or -1, len(r.kept)) for r in remove_repeats(docs).collect())
     assert found == [(-1, len(long)), (1, len(long)), (1, len(long)), (2, 0), (3, 0)]
     assert remove_repeats(docs.where(F.lit(False))).collect() == []
+
+
+def test_sorts_ties_by_the_next_word():
+    rng = np.random.default_rng(5)
+    runs = np.zeros(3000, run_type(4))
+    runs["key"] = rng.integers(0, 4, (3000, 4))
+    runs["id"], runs["at"] = rng.integers(0, 9, 3000), rng.integers(0, 50, 3000)
+    found, new = sort_by_text(runs)
+    assert [(*r["key"], r["id"], r["at"]) for r in found] == sorted((*r["key"], r["id"], r["at"]) for r in runs)
+    assert new.sum() == len(np.unique(runs["key"], axis=0))
