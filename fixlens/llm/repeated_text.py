@@ -9,7 +9,7 @@ the same anchor at the same place within them. Windows in a row that pick one an
    sorted by text with a multikey quicksort. Neighbours that are equal, also before the anchor, are
    copies: all windows of the later run are repeats.
 2. Other neighbours share some of their text. A window can only repeat if the shared part reaches its end. The
-   few windows for which it does are compared one by one. The first and the last suffix of a bucket may share any
+   windows for which it does are compared one by one. The first and the last suffix of a bucket may share any
    length with the next bucket, so all their windows are compared.
 
 A task sends only the first copy of a text that it sees. So a passage that most documents hold
@@ -42,8 +42,13 @@ def run_type(words: int) -> np.dtype:
     return np.dtype([("key", "<u8", (words,)), ("id", "<i8"), ("at", "<i4"), ("windows", "<i4"), ("before", "<i4"), ("known", "?")])
 
 
+def _gram(length: int) -> int:
+    return max(1, length * 9 // 25)
+
+
 def _suffix_words(length: int) -> int:
-    return -(-length // 8)
+    """Words of text from an anchor on: its k-gram and the 16 bytes or more behind it."""
+    return -(-min(length, _gram(length) + 16) // 8)
 
 
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
@@ -57,7 +62,7 @@ def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
 
 def anchored_runs(block: Block, ids: np.ndarray, length: int) -> np.ndarray:
     """The windows of a block's texts, in runs that share an anchor."""
-    gram = max(1, length * 9 // 25)
+    gram = _gram(length)
     n = len(block.data)
     if n < length:
         return np.zeros(0, run_type(_suffix_words(length) + 1))
@@ -135,7 +140,10 @@ def marked_copies(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def shared_windows(runs: np.ndarray, length: int) -> np.ndarray:
-    """Of sorted runs with different keys, the windows that end within the text shared with a neighbour."""
+    """Of sorted runs with different keys, the windows that end within the text shared with a neighbour.
+
+    Neighbours whose words are all equal may share all of it.
+    """
     words = runs["key"].shape[1] - 1
     if not words or not len(runs):
         return runs[:0]
@@ -143,7 +151,7 @@ def shared_windows(runs: np.ndarray, length: int) -> np.ndarray:
     word = (differ != 0).argmax(axis=1)
     differ = differ[np.arange(len(differ)), word]
     same = 8 * word + (differ[:, None] < np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64)).sum(axis=1)
-    same = np.concatenate(([8 * words], np.where(differ == 0, 8 * words, same), [8 * words]))
+    same = np.concatenate(([length], np.where(differ == 0, length, same), [length]))
     shared = np.maximum(same[1:], same[:-1])
     runs["windows"] = np.minimum(runs["windows"], runs["before"] + shared - length + 1)
     return runs[runs["windows"] > 0]
@@ -167,6 +175,23 @@ def _bytes(keys: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(keys.astype(">u8")).view(f"S{8 * keys.shape[1]}")[:, 0]
 
 
+def _packed(runs: np.ndarray) -> bytes:
+    """Runs field by field, so that like bytes of sorted keys stand together and compress well."""
+    fields = [np.ascontiguousarray(runs["key"].astype(">u8").view(np.uint8).T), *(runs[name] for name in runs.dtype.names[1:])]
+    return pa.compress(b"".join(f.tobytes() for f in fields), "zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Buffer, n: int, kind: np.dtype) -> np.ndarray:
+    data, runs = pa.decompress(data, n * kind.itemsize, "zstd"), np.zeros(n, kind)
+    size = 8 * kind["key"].shape[0]
+    runs["key"] = np.ascontiguousarray(np.frombuffer(data, np.uint8, n * size).reshape(size, n).T).view(">u8")
+    at = n * size
+    for name in kind.names[1:]:
+        runs[name] = np.frombuffer(data, kind[name], n, at)
+        at += n * kind[name].itemsize
+    return runs
+
+
 def _dealt(runs: np.ndarray, splitters: np.ndarray) -> pa.RecordBatch:
     """Runs by bucket; of a text that this task has seen more than once, the first copy and the places of the others."""
     runs, _ = marked_copies(runs)
@@ -182,7 +207,7 @@ def _dealt(runs: np.ndarray, splitters: np.ndarray) -> pa.RecordBatch:
     parts = [np.concatenate((runs[cut[i]:cut[i + 1]], known[cut_known[i]:cut_known[i + 1]])) for i in full]
     return pa.RecordBatch.from_arrays([
         pa.array(full.astype(np.int32)), pa.array([len(p) for p in parts], pa.int32()),
-        pa.array([pa.compress(p.tobytes(), "zstd", asbytes=True) for p in parts], pa.binary()),
+        pa.array([_packed(p) for p in parts], pa.binary()),
     ], ["bucket", "n", "runs"])
 
 
@@ -192,26 +217,25 @@ _DEALT = "bucket int, n int, runs binary"
 def _places(dealt: DataFrame, length: int, buckets: int, words: int) -> DataFrame:
     """(id, start, end, open): byte ranges that repeat earlier text, and open runs of window starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = run_type(words)
-        parts = [
-            np.frombuffer(pa.decompress(x.as_buffer(), n.as_py() * kind.itemsize, "zstd"), kind)
-            for batch in batches for n, x in zip(batch.column(0), batch.column(1), strict=True)
-        ]
-        if not parts:
-            return
-        runs = np.concatenate(parts)
-        del parts
+        kind, parts = run_type(words), {}
+        for batch in batches:
+            for bucket, n, packed in zip(*batch.columns, strict=True):
+                parts.setdefault(bucket.as_py(), []).append((n.as_py(), packed.as_py()))
+        while parts:
+            yield compared(np.concatenate([_unpacked(packed, n, kind) for n, packed in parts.popitem()[1]]))
+
+    def compared(runs: np.ndarray) -> pa.RecordBatch:
         known = runs[runs["known"]]
         runs, new = marked_copies(runs[~runs["known"]])
         known, unclear = _merged(np.concatenate((known, runs[runs["known"]]))), shared_windows(runs[new], length)
         start = np.concatenate((known["at"], unclear["at"]))
         end = np.concatenate((known["at"] + known["windows"] + length - 1, unclear["at"] + unclear["windows"]))
-        yield pa.RecordBatch.from_arrays([
+        return pa.RecordBatch.from_arrays([
             pa.array(np.concatenate((known["id"], unclear["id"]))), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)),
             pa.array(np.arange(len(start)) >= len(known)),
         ], ["id", "start", "end", "open"])
 
-    return dealt.repartition(buckets, "bucket").select("n", "runs").mapInArrow(run, "id long, start int, end int, open boolean")
+    return dealt.repartition(buckets, "bucket").mapInArrow(run, "id long, start int, end int, open boolean")
 
 
 def _by_document(places: DataFrame) -> DataFrame:
