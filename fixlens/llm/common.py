@@ -1,5 +1,6 @@
 """Helpers shared by the corpus operators: stored intermediate tables, row numbering, hashes."""
 
+import gc
 import uuid
 from collections.abc import Callable
 
@@ -14,7 +15,8 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: later steps reread the files if an executor is lost. Spark deletes the shuffle files
     of a finished job once the driver has collected its plan as garbage, which can take half an hour. A
-    chain of stored steps would fill the disks until then, so each step first asks for the collection.
+    chain of stored steps would fill the disks until then, so each step first asks for the collection. Python's comes
+    first, since its unused objects hold on to plans of the driver.
     """
     return keep_until(df, name)[0]
 
@@ -22,6 +24,7 @@ def keep(df: DataFrame, name: str) -> DataFrame:
 def keep_until(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]:
     """As :func:`keep`, with a function that deletes the stored rows after their last use."""
     folder = work_path(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex}")
+    gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
     df.write.parquet(folder)
 
