@@ -68,6 +68,18 @@ def snapshot_scan(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     return snapshots.snapshot_scan(spark, folder)
 
 
+def text_dataset_reload(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Leave the issue snapshot and the commit summary as text files, as two runs would, and join what is read back."""
+    from fixlens.plans.datasets import joined_dataset
+    from fixlens.session import stored
+
+    st, folder = study(spark, data_dir, since, to), storage.fresh_folder(spark, "text-datasets")
+    snapshot, summary = stored(st.issue_snapshot), stored(st.commit_summary_with_project)
+    for _ in range(2):
+        snapshots.write_text_datasets(snapshot, summary, folder)
+    return joined_dataset(*snapshots.read_text_datasets(spark, folder), st.projects)
+
+
 def dataset_sink(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     """Write the four datasets partitioned by project and report rows per dataset and project."""
     out = storage.output_folder(spark, data_dir, "datasets")

@@ -36,6 +36,12 @@ def digest_changes(items: DataFrame, key_cols: list[str], stopwords=None, lexico
     return digested.unionByName(items.where(~has_text).select("*", *(value.alias(name) for name, value in texts.items())))
 
 
+def joined_dataset(snapshot: DataFrame, summary: DataFrame, projects: DataFrame) -> DataFrame:
+    """Snapshot rows of registered projects with their commit summaries."""
+    registered = projects.select(F.col("jira_name").alias("Project"))
+    return snapshot.join(summary, "Key", "left").join(registered, "Project", "left_semi").select(*schemas.BUG_FIX_COLUMNS)
+
+
 @dataclass
 class BugFixStudy:
     """Inputs, period and rules of one run. ``to`` is an instant: a date means its midnight (UTC).
@@ -304,9 +310,7 @@ class BugFixStudy:
         exactly one commit summary and Key is unique, so no row can repeat
         exactly and the merge reduces to a left join on Key.
         """
-        joined = self.issue_snapshot.join(self.commit_summary, "Key", "left")
-        registered = self.projects.select(F.col("jira_name").alias("Project"))
-        return joined.join(registered, "Project", "left_semi").select(*schemas.BUG_FIX_COLUMNS)
+        return joined_dataset(self.issue_snapshot, self.commit_summary, self.projects)
 
     @property
     def dataset_bugs(self) -> DataFrame:

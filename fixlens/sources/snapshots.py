@@ -7,7 +7,7 @@ drops embedded header lines and collapses exact repeats, then types the
 date, count and flag columns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,11 +25,11 @@ _CSV_OPTIONS = {
 }
 
 
-def write_delimited(df: DataFrame, folder: str, mode: str = "errorifexists") -> None:
+def write_delimited(df: DataFrame, folder: str, mode: str = "errorifexists", part: Column | None = None) -> None:
     """Write the dataset as ';'-separated text, one folder per project (the
-    ``Project`` column stays in the files)."""
+    ``Project`` column stays in the files), or per value of ``part``."""
     (
-        df.withColumn("project_part", F.col("Project"))
+        df.withColumn("project_part", F.col("Project") if part is None else part)
         .write.mode(mode)
         .options(**_CSV_OPTIONS)
         .option("header", "true")
@@ -70,3 +70,22 @@ def snapshot_scan(spark: SparkSession, folder: str, columns=schemas.BUG_FIX_COLU
         else:
             typed.append(F.col(c))
     return rows.select(*typed).dropDuplicates()
+
+
+def write_text_datasets(snapshot: DataFrame, summary: DataFrame, folder: str, mode: str = "append") -> None:
+    """Add the issue snapshot and the commit summary to the text files of earlier runs, named by project and dataset.
+
+    ``summary`` has the bug's ``Project`` besides its own columns, to name the files by.
+    """
+    for df, columns, kind in ((snapshot, schemas.ISSUE_SNAPSHOT_COLUMNS, "jira"), (summary, schemas.COMMIT_SUMMARY_COLUMNS, "git")):
+        name = F.concat(F.lower("Project"), F.lit(f"-{kind}-bug-fix-dataset.csv"))
+        named = df.select(*columns, name.alias("project_part"))
+        write_delimited(named, f"{folder}/{kind}", mode, F.col("project_part"))
+
+
+def read_text_datasets(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The issue snapshot and the commit summary that :func:`write_text_datasets` left, each row once."""
+    return (
+        snapshot_scan(spark, f"{folder}/jira", schemas.ISSUE_SNAPSHOT_COLUMNS),
+        snapshot_scan(spark, f"{folder}/git", schemas.COMMIT_SUMMARY_COLUMNS),
+    )
