@@ -17,7 +17,7 @@ from fixlens import schemas
 from fixlens.functions import files as ff
 from fixlens.functions import keys, lists, times
 from fixlens.operators import churn, graph, issues, linking, metrics, words
-from fixlens.plans import analytics, audits, effort, provenance, relations, storage
+from fixlens.plans import analytics, audits, effort, lifetimes, provenance, relations, storage
 from fixlens.plans.datasets import DEFAULT_SINCE, DEFAULT_TO, BugFixStudy, digest_changes
 from fixlens.sources import snapshots, tables
 from fixlens.sources.tables import Tables
@@ -68,18 +68,6 @@ def snapshot_scan(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     return snapshots.snapshot_scan(spark, folder)
 
 
-def text_dataset_reload(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
-    """Leave the issue snapshot and the commit summary as text files, as two runs would, and join what is read back."""
-    from fixlens.plans.datasets import joined_dataset
-    from fixlens.session import stored
-
-    st, folder = study(spark, data_dir, since, to), storage.fresh_folder(spark, "text-datasets")
-    snapshot, summary = stored(st.issue_snapshot), stored(st.commit_summary_with_project)
-    for _ in range(2):
-        snapshots.write_text_datasets(snapshot, summary, folder)
-    return joined_dataset(*snapshots.read_text_datasets(spark, folder), st.projects)
-
-
 def dataset_sink(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     """Write the four datasets partitioned by project and report rows per dataset and project."""
     out = storage.output_folder(spark, data_dir, "datasets")
@@ -600,3 +588,15 @@ def rule_correction_audit(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
 def work_hours_forecast(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
     """Hours that new bugs will take, learnt from the hours logged on those resolved before."""
     return effort.work_hours_forecast(study(spark, data_dir, since, to), Tables(spark, data_dir).worklogs)
+
+
+def fix_time_survival(spark, data_dir):
+    """Per project and age: the share of bugs still unfixed, open bugs counted for as long as they were watched."""
+    t = Tables(spark, data_dir)
+    return lifetimes.fix_time_survival(t.issues, t.projects)
+
+
+def backlog_by_month(spark, data_dir):
+    """Per project, month and status: the bugs that stood in it at the month's end."""
+    t = Tables(spark, data_dir)
+    return lifetimes.backlog_by_month(t.issues, t.projects, history_unnest(spark, data_dir))
