@@ -6,208 +6,175 @@ block removed left to right: '{code', up to the next '}', then up to the next
 the words on either side of it fuse. A block that never closes stays, and so
 does everything after it.
 
-Pieces whose blocks all close inside them are tokenized where they lie. From
-the first piece of a group that leaves a block open, this module scans the
-group's pieces in order instead: the pieces are hash-partitioned by group and
-sorted, and an Arrow-batched ``mapInPandas`` runs the block state machine
-piece by piece. Only pieces holding '{code' or '}' can change the state, so
-only they send their text and get their surviving tokens back; every other
-piece sends its position and gets a label (kept, or inside a block), and is
-tokenized in the JVM. The scanner keeps only the current piece and one token
-in memory: the last word before a block, which may fuse with the first word
-after it. Words inside a block
-that has not closed yet are emitted marked with the block's number, and the
-group's last block is confirmed with a marker row when the group ends inside
-it; the other marked words are dropped by a semi-join. A group is scanned by
-one task, so a very large group with blocks spanning pieces costs that task
-time, but never memory beyond one piece.
+What a piece keeps depends on whether a block is open where it begins. Reading a
+group in order would tell, but one group can hold most pieces. So the pieces
+are sorted into ranges, which may cut a group anywhere:
+
+1. A piece maps the state in which it begins to the state in which it ends. Within each range, these
+   small maps are composed for every piece that comes before another.
+2. The maps of whole ranges are composed in the same way, which tells the state at the start of each range,
+   and so of each piece.
+3. All pieces are then cut and tokenized at once, by text functions.
+
+Words that fuse across a block are rare. They are put together apart, at the piece in which they begin.
 """
 
 import sys
+from functools import reduce
 
-import regex
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-# The scanner runs in Python workers; this module travels with the task by
+from fixlens.functions.text import CODE_BLOCK, WORD
+from fixlens.session import stored
+
+# The maps are composed in Python workers; this module travels with the task by
 # value, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A word token: letters, numeric characters and '_' (the same rule as the Spark tokenizer).
-WORD = regex.compile(r"[\p{L}\p{N}_]+")
-
 OPEN, BRACE, CLOSE = "{code", "}", "{code}"
-OUTSIDE, AWAIT_BRACE, AWAIT_CLOSE = 0, 1, 2
-
-
-class BlockScanner:
-    """Runs the code-block state machine over one group's pieces, in order."""
-
-    def __init__(self, emit):
-        self.emit = emit  # emit(order, pos, token, block)
-        self.reset()
-
-    def reset(self):
-        self.mode = OUTSIDE
-        self.pending = None  # [token, order, pos, touches_end]
-        self.block = 0
-
-    def _flush_pending(self):
-        if self.pending is not None:
-            self.emit(self.pending[1], self.pending[2], self.pending[0], None)
-            self.pending = None
-
-    def _kept(self, seg, order, counter, glued):
-        """Words of kept text; ``glued`` when it follows the previous kept text directly."""
-        toks = [(m.group(), m.start(), m.end()) for m in WORD.finditer(seg)]
-        if glued and self.pending is not None and self.pending[3] and toks and toks[0][1] == 0:
-            self.pending[0] += toks[0][0]
-            whole = toks[0][2] == len(seg)
-            toks = toks[1:]
-            if not toks:
-                self.pending[3] = whole
-                return
-        if not toks:
-            if seg and self.pending is not None:
-                self.pending[3] = False
-            return
-        self._flush_pending()
-        for tok, _, _ in toks[:-1]:
-            self.emit(order, counter[0], tok, None)
-            counter[0] += 1
-        last, _, end = toks[-1]
-        self.pending = [last, order, counter[0], end == len(seg)]
-        counter[0] += 1
-
-    def _tentative(self, seg, order, counter):
-        """Words of text inside a block that may never close."""
-        for m in WORD.finditer(seg):
-            self.emit(order, counter[0], m.group(), self.block)
-            counter[0] += 1
-
-    def plain(self, order, label):
-        """A piece without '{code' or '}': it cannot change the state. Outside a
-        block it is kept; inside one it is kept only if the block never closes.
-        ``label(order, block)`` records which (block None means kept)."""
-        if self.mode == OUTSIDE:
-            self._flush_pending()
-            label(order, None)
-        else:
-            label(order, self.block)
-
-    def piece(self, text, order):
-        counter = [0]
-        i, glued = 0, False
-        if self.mode == OUTSIDE:
-            if self.pending is not None:
-                self.pending[3] = False  # the newline between pieces separates words
-        else:
-            if self.mode == AWAIT_BRACE:
-                b = text.find(BRACE)
-                c = text.find(CLOSE, b + 1) if b >= 0 else -1
-                if b >= 0 and c < 0:
-                    self.mode = AWAIT_CLOSE
-            else:
-                c = text.find(CLOSE)
-            if c < 0:
-                self._tentative(text, order, counter)
-                return
-            self.mode, i, glued = OUTSIDE, c + len(CLOSE), True
-        while True:
-            j = text.find(OPEN, i)
-            if j < 0:
-                self._kept(text[i:], order, counter, glued)
-                return
-            b = text.find(BRACE, j + len(OPEN))
-            c = text.find(CLOSE, b + 1) if b >= 0 else -1
-            self._kept(text[i:j], order, counter, glued)
-            if c >= 0:
-                i, glued = c + len(CLOSE), True
-                continue
-            self.block += 1
-            self.mode = AWAIT_CLOSE if b >= 0 else AWAIT_BRACE
-            self._tentative(text[j:], order, counter)
-            return
-
-    def finish(self, marker):
-        """End of the group: release the held word and confirm an unclosed last block."""
-        self._flush_pending()
-        if self.mode != OUTSIDE:
-            marker(self.block)
-        self.reset()
 
+#: Outside a block; behind '{code', before its '}'; behind that, before '{code}'.
+OUTSIDE, AWAIT_BRACE, AWAIT_CLOSE = STATES = range(3)
 
-def scan_tokens(pieces: DataFrame, group_cols, order_cols, text: str, tokenize) -> DataFrame:
-    """Surviving word tokens of each group's ordered pieces (already lower-cased).
 
-    Only pieces holding '{code' or '}' send their text to the scanner; the
-    others send their position and get back a label, and ``tokenize`` (a
-    Column function from text to an array of words) splits them in the JVM.
-    Returns ``group_cols``, ``order_cols``, ``_p`` (token number within its
-    piece) and ``token``.
-    """
-    group_cols, order_cols = list(group_cols), list(order_cols)
-    fields = {f.name: f for f in pieces.schema.fields}
-    out_schema = StructType(
-        [StructField(c, fields[c].dataType, True) for c in group_cols + order_cols]
-        + [StructField("_p", IntegerType(), True), StructField("token", StringType(), True),
-           StructField("_block", LongType(), True), StructField("_kind", StringType(), True)]
-    )
-    names = out_schema.fieldNames()
+def _behind(text: Column, mark: str, start: Column) -> Column:
+    """What follows the first ``mark`` at ``start`` or later; null without one."""
+    at = F.position(F.lit(mark), text, start)
+    return F.when(at > 0, F.substr(text, at + len(mark)))
 
-    def run(batches):
-        import pandas as pd
 
-        rows, current, key = [], None, None
+def _outside(text: Column, state: int) -> Column:
+    """The text from where it first stands outside a block, if it begins in ``state``; null if it never does."""
+    if state == OUTSIDE:
+        return text
+    start = F.lit(1) if state == AWAIT_CLOSE else F.position(F.lit(BRACE), text, F.lit(1)) + 1
+    return F.when(start > 1 if state == AWAIT_BRACE else F.lit(True), _behind(text, CLOSE, start))
+
+
+def _open_length(rest: Column) -> Column:
+    """Length of the block that text from outside a block leaves open, '{code' included; 0 without one.
+
+    Closed blocks leave a mark behind, so that what stands around one can't form a new '{code'.
+    """
+    marked = F.regexp_replace(rest, CODE_BLOCK, "\0")
+    at = F.instr(marked, OPEN)
+    return F.when(at > 0, F.length(marked) - at + 1).otherwise(0)
 
-        def emit(order, pos, token, block):
-            rows.append((*key, *order, pos, token, block, "token"))
 
-        def marker(block):
-            rows.append((*key, *([None] * len(order_cols)), None, None, block, "confirm"))
+def _end_state(text: Column, state: int) -> Column:
+    """The state in which a piece ends that begins in ``state``."""
+    rest = _outside(text, state)
+    unclosed = F.substr(rest, F.length(rest) - _open_length(rest) + 1)
+    behind_brace = F.contains(unclosed, F.lit(BRACE))
+    opened = F.when(unclosed == "", OUTSIDE).when(behind_brace, AWAIT_CLOSE).otherwise(AWAIT_BRACE)
+    still_open = F.when(F.contains(text, F.lit(BRACE)), AWAIT_CLOSE).otherwise(state)
+    changes = F.contains(text, F.lit(OPEN)) | F.contains(text, F.lit(BRACE))
+    return F.when(~changes, state).when(rest.isNull(), still_open).otherwise(opened).cast("int")
 
-        def label(order, block):
-            rows.append((*key, *order, None, None, block, "plain"))
 
-        scanner = BlockScanner(emit)
-        ng, no = len(group_cols), len(order_cols)
+def _composed(maps: DataFrame, group_cols: list[str], order: str) -> DataFrame:
+    """Add ``before``: where the rows before each one of its group lead from each state.
+
+    ``maps`` has an array ``ends`` with the end for each state. Groups are dealt to tasks and read in ``order``.
+    """
+    def run(batches):
+        group, state = None, None
         for batch in batches:
-            columns = [batch[c].tolist() for c in group_cols + order_cols + [text]]
-            for values in zip(*columns):
-                group = values[:ng]
-                if group != current:
-                    if current is not None:
-                        scanner.finish(marker)
-                    current, key = group, group
-                if values[-1] is None:
-                    scanner.plain(values[ng:ng + no], label)
-                else:
-                    scanner.piece(values[-1], values[ng:ng + no])
-            if rows:
-                yield pd.DataFrame(rows, columns=names)
-                rows.clear()
-        if current is not None:
-            scanner.finish(marker)
-        if rows:
-            yield pd.DataFrame(rows, columns=names)
-
-    event = F.contains(F.col(text), F.lit(OPEN)) | F.contains(F.col(text), F.lit(BRACE))
-    ordered = (
-        pieces.select(*group_cols, *order_cols, F.when(event, F.col(text)).alias(text))
-        .repartition(*group_cols)
-        .sortWithinPartitions(*group_cols, *order_cols)
-    )
-    scanned = ordered.mapInPandas(run, out_schema)
-    confirmed = scanned.where(F.col("_kind") == "confirm").select(*group_cols, "_block")
-    labels = scanned.where(F.col("_kind") == "plain").select(*group_cols, *order_cols, "_block")
-    plain = labels.join(pieces.select(*group_cols, *order_cols, text), group_cols + order_cols, "inner").select(
-        *group_cols, *order_cols, "_block", F.posexplode(tokenize(F.col(text))).alias("_p", "token")
-    )
-    tokens = scanned.where(F.col("_kind") == "token").select(*group_cols, *order_cols, "_block", "_p", "token")
-    tokens = tokens.unionByName(plain)
-    kept = tokens.where(F.col("_block").isNull()).unionByName(
-        tokens.where(F.col("_block").isNotNull()).join(confirmed, group_cols + ["_block"], "left_semi")
+            keys = zip(*(batch.column(c).to_pylist() for c in group_cols), strict=True)
+            before = []
+            for key, ends in zip(keys, batch.column("ends").to_pylist(), strict=True):
+                if key != group:
+                    group, state = key, list(STATES)
+                before.append(state)
+                state = [ends[s] for s in state]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(before, pa.list_(pa.int32()))], [*batch.schema.names, "before"])
+
+    dealt = maps.repartition(*group_cols).sortWithinPartitions(*group_cols, order)
+    return dealt.mapInArrow(run, maps.withColumn("before", F.col("ends")).schema)
+
+
+def _start_states(pieces: DataFrame, group_cols: list[str]) -> DataFrame:
+    """(``row``, ``state``): the state in which each piece begins."""
+    ends = F.array(*[_end_state(F.col("text"), s) for s in STATES]).alias("ends")
+    within = stored(_composed(pieces.select(*group_cols, "range", "row", ends), [*group_cols, "range"], "row"))
+    last = within.groupBy(*group_cols, "range").agg(F.max_by(F.struct("before", "ends"), "row").alias("last"))
+    whole = last.select(*group_cols, "range", F.transform("last.before", lambda s: F.col("last.ends")[s]).alias("ends"))
+    starts = _composed(whole, group_cols, "range").select(*group_cols, "range", F.col("before")[OUTSIDE].alias("start"))
+    same = reduce(lambda a, b: a & b, [F.col(f"w.{c}").eqNullSafe(F.col(f"s.{c}")) for c in [*group_cols, "range"]])
+    return within.alias("w").join(starts.alias("s"), same).select("row", F.col("before")[F.col("start")].alias("state"))
+
+
+def _cut(pieces: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Each piece's ``kept`` text, and whether the text before (``joins_before``) or after it (``joins_after``) follows directly."""
+    rest = F.when(F.col("state") == OUTSIDE, F.col("text"))
+    for state in (AWAIT_BRACE, AWAIT_CLOSE):
+        rest = F.when(F.col("state") == state, _outside(F.col("text"), state)).otherwise(rest)
+    cut = pieces.withColumn("rest", rest).withColumn("open", _open_length(F.col("rest")))
+    # The last block of a group that ends inside one never closes: it stays, with all that follows.
+    opened = F.max(F.when(F.col("open") > 0, F.col("row")))
+    closed = F.max(F.when(F.col("rest").isNotNull() & (F.col("open") == 0), F.col("row")))
+    unclosed = cut.groupBy(*group_cols).agg(opened.alias("stays_from"), closed.alias("closed")).where(
+        "stays_from > coalesce(closed, -1)"
+    ).drop("closed")
+    cut = cut.join(unclosed, group_cols, "left")
+    stays = F.coalesce(F.col("row") >= F.col("stays_from"), F.lit(False))
+    size = F.length("rest") - F.col("open")
+    kept = F.regexp_replace(F.substr("rest", F.lit(1), size), CODE_BLOCK, "")
+    kept = F.when(~stays, kept).when(F.col("rest").isNull(), F.col("text")).otherwise(F.concat(kept, F.substr("rest", size + 1)))
+    return cut.select(
+        "*", kept.alias("kept"), ((F.col("state") != OUTSIDE) & F.col("rest").isNotNull()).alias("joins_before"),
+        ((F.col("open") > 0) & ~stays).alias("joins_after"),
+    ).where("kept is not null")
+
+
+def _fused(edges: DataFrame, group_cols: list[str]) -> DataFrame:
+    """(``row``, ``token``): words at the ends of pieces, with what continues them behind a block.
+
+    A piece that is no more than a part of a word passes it on. The row of the piece where a word begins only grows, so a
+    maximum finds it: within ranges first, then over the ranges before.
+    """
+    begins = F.when(F.col("joins_after") & ~F.col("passes"), F.col("row"))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    ranges = edges.groupBy(*group_cols, "range").agg(F.max(begins).alias("last"))
+    ranges = ranges.withColumn("earlier", F.max("last").over(before(Window.partitionBy(*group_cols).orderBy("range"))))
+    here = F.max(begins).over(before(Window.partitionBy(*group_cols, "range").orderBy("row")))
+    parts = edges.withColumn("here", here).where("joins_before and head != ''").join(
+        ranges.select(*group_cols, "range", "earlier"), [*group_cols, "range"]
+    ).groupBy(F.coalesce("here", "earlier").alias("row")).agg(F.array_sort(F.collect_list(F.struct("row", "head"))).alias("parts"))
+    words = edges.where(begins.isNotNull()).select("row", "tail").join(parts, "row", "left")
+    token = F.concat("tail", F.coalesce(F.array_join("parts.head", ""), F.lit("")))
+    return words.select("row", token.alias("token")).where("token != ''")
+
+
+def scan_tokens(pieces: DataFrame, group_cols, order_cols, text: str, tokenize) -> DataFrame:
+    """Surviving word tokens of each group's ordered pieces (already lower-cased, not null).
+
+    ``tokenize`` is a Column function from text to an array of words. Groups have no null in ``group_cols``. Returns
+    ``group_cols``, ``order_cols``, ``_p`` (by which the tokens of a piece are ordered) and ``token``.
+    """
+    group_cols, order_cols = list(group_cols), list(order_cols)
+    names = [f"g{i}" for i in range(len(group_cols))]
+    ranged = pieces.repartitionByRange(*group_cols, *order_cols).sortWithinPartitions(*group_cols, *order_cols)
+    # Rows are numbered by partition, then place, which is their order; once stored, the numbers stay.
+    ranged = stored(ranged.select(
+        *[F.col(c).alias(n) for c, n in zip(group_cols, names, strict=True)], F.struct(*order_cols).alias("order"), F.col(text).alias("text"),
+        F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("row"),
+    ))
+    cut = stored(_cut(ranged.join(_start_states(ranged, names), "row"), names).select(
+        *names, "order", "range", "row", "kept", "joins_before", "joins_after"
+    ))
+    head = F.when(F.col("joins_before"), F.regexp_extract("kept", rf"\A{WORD}", 0)).otherwise("")
+    passes = F.col("joins_before") & F.col("joins_after") & (F.length("head") == F.length("kept"))
+    tail = F.when(F.col("joins_after") & ~F.col("passes"), F.regexp_extract("kept", rf"{WORD}\z", 0)).otherwise("")
+    ends = cut.withColumn("head", head).withColumn("passes", passes).withColumn("tail", tail)
+    inner = F.substr("kept", F.length("head") + 1, F.length("kept") - F.length("head") - F.length("tail"))
+    whole = ends.select(*names, "order", F.posexplode(tokenize(inner)).alias("_p", "token"))
+    fused = _fused(ends.where("joins_before or joins_after").drop("kept"), names)
+    places = cut.where("joins_after").select(*names, "order", "row")
+    fused = places.join(fused, "row").select(*names, "order", F.lit(2**31 - 1).alias("_p"), "token")
+    return whole.unionByName(fused).select(
+        *[F.col(n).alias(c) for n, c in zip(names, group_cols, strict=True)], *[F.col("order")[c].alias(c) for c in order_cols], "_p", "token"
     )
-    return kept.select(*group_cols, *order_cols, "_p", "token")

@@ -124,8 +124,8 @@ def ordered_pieces_digest(pieces: DataFrame, group_cols, order_cols, text: str,
     tokenized where they lie and positions are (piece order, token
     position). Only a code block left open at the end of a piece can reach
     into later pieces; from the first such piece of a group on, the group's
-    pieces are scanned in order by :func:`fixlens.operators.code_blocks.scan_tokens`,
-    which follows blocks across pieces without holding more than one piece.
+    pieces go through :func:`fixlens.operators.code_blocks.scan_tokens`,
+    which follows blocks across pieces in many tasks at once.
     Before that piece the scan state is 'outside a block', so the split is exact.
 
     Returns ``group_cols`` and ``digest`` for groups with at least one

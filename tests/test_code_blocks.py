@@ -58,3 +58,22 @@ def test_fusion_across_pieces_and_unclosed_tail(spark):
     got = {r.g: r.digest for r in words.ordered_pieces_digest(df, ["g"], ["a", "b"], "t").collect()}
     assert got == {g: brute_digest(ps) for g, ps in cases.items()}
     assert got[1] == "abc:1" and got[3] == "xz:1 w:1"
+
+
+def test_groups_that_are_cut_into_ranges(spark):
+    """Each group lies in about four ranges, so blocks and fused words cross from one to the next."""
+    settings = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    rnd = random.Random(3)
+    weights = [3, 1, 1, 1, 0.3, 0.3, 2, 1, 1, 1, 1, 0.3, 1, 1]
+    groups = {g: ["".join(rnd.choices(FRAGMENTS, weights, k=rnd.randint(0, 2))) for _ in range(40)] for g in range(8)}
+    rows = [(g, i, 0, p) for g, ps in groups.items() for i, p in enumerate(ps)]
+    df = spark.createDataFrame(rows, "g int, a int, b long, t string")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = {r.g: r.digest for r in words.ordered_pieces_digest(df, ["g"], ["a", "b"], "t").collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == {g: digest for g, ps in groups.items() if (digest := brute_digest(ps))}
