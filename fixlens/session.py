@@ -78,3 +78,9 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
 def exists(spark: SparkSession, path: str) -> bool:
     folder, _, name = path.rpartition("/")
     return name in folder_names(spark, folder)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all that it holds. Callers give only folders that they wrote themselves in the same run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)

@@ -6,8 +6,9 @@ key. Copies collapse and older records never win, so a batch that runs again aft
 repeats old records, changes nothing. The stream's checkpoint records finished batches, so a restart
 with the same folder resumes with the next one.
 
-Reading costs more with each batch that repeats keys; :meth:`IssueTable.compact` stores the
-current records, from which later reads start.
+Reading costs more with each batch that repeats keys. So after every few batches the stream merges all into a new
+table of current records, from which later reads start, and deletes what it covers. Only what the same run
+wrote is deleted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from fixlens import schemas
 from fixlens.operators.issues import latest_issue_per_key
-from fixlens.session import exists, folder_names
+from fixlens.session import delete_folder, exists, folder_names
 from fixlens.sources.tables import stream_table
 
 #: What counts per status need of a record.
@@ -34,13 +35,19 @@ class IssueTable:
         self.spark = spark
         self.folder = folder
         self.columns = columns or schemas.ISSUES.fieldNames()
+        self._written: dict[str, list[int]] = {"batches": [], "compacted": []}
+
+    def _write(self, records: DataFrame, kind: str, number: int) -> None:
+        if not exists(self.spark, f"{self.folder}/{kind}/{number}"):
+            self._written[kind].append(number)
+        records.write.mode("append").parquet(f"{self.folder}/{kind}/{number}")
 
     def _numbers(self, kind: str) -> list[int]:
         return sorted(int(name) for name in folder_names(self.spark, f"{self.folder}/{kind}") if name.isdigit())
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of records."""
-        latest_issue_per_key(batch, self.columns).write.mode("append").parquet(f"{self.folder}/batches/{batch_id}")
+        self._write(latest_issue_per_key(batch, self.columns), "batches", batch_id)
 
     def read(self) -> DataFrame:
         """The record of each issue key that was exported last."""
@@ -52,10 +59,20 @@ class IssueTable:
         return latest.groupBy("project", "status").agg(F.count(F.lit(1)).alias("issues"))
 
     def compact(self) -> None:
-        """Store the current records; earlier batches aren't read any more. The last one still is, as it may run again."""
+        """Store the current records; earlier batches aren't read any more. The last one still is, as it may run again.
+
+        What is covered and was written by this object is deleted, so DataFrames read before can't be used any more.
+        """
         batches = self._numbers("batches")
-        if batches and not exists(self.spark, f"{self.folder}/compacted/{batches[-1]}/_SUCCESS"):
-            self.read().write.mode("append").parquet(f"{self.folder}/compacted/{batches[-1]}")
+        if not batches:
+            return
+        last = batches[-1]
+        if not exists(self.spark, f"{self.folder}/compacted/{last}/_SUCCESS"):
+            self._write(self.read(), "compacted", last)
+        for kind, numbers in self._written.items():
+            for number in [n for n in numbers if n < last]:
+                delete_folder(self.spark, f"{self.folder}/{kind}/{number}")
+                numbers.remove(number)
 
     def _stored(self, columns: list[str]) -> DataFrame:
         schema = StructType([schemas.ISSUES[name] for name in columns])
@@ -67,10 +84,11 @@ class IssueTable:
 
 
 def run_issue_stream(
-    spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int = 1, columns: list[str] | None = None
+    spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int = 1, columns: list[str] | None = None,
+    compact_every: int = 16,
 ) -> IssueTable:
     """Stream exported issue records from ``source_path`` into an :class:`IssueTable`
-    under ``folder`` and wait until every available record has been merged.
+    under ``folder`` and wait until every available record has been merged. The table is compacted after each ``compact_every`` batches.
 
     Records without an id or a key are not merged (the batch scan routes them
     to its rejects).
@@ -79,8 +97,14 @@ def run_issue_stream(
     stream = stream_table(spark, source_path, schemas.ISSUES, max_files_per_trigger).where(
         F.col("issue_key").isNotNull() & F.col("issue_id").isNotNull()
     )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            table.compact()
+
     query = (
-        stream.writeStream.foreachBatch(table.merge)
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -6,6 +6,7 @@ from compare import diff, spark_rows
 from fixlens import jobs, schemas
 from fixlens.plans.datasets import BugFixStudy
 from fixlens.sources.tables import Tables
+from fixlens.streaming.issues import open_issue_counts
 from fixlens.streaming.links import stream_commit_links
 from fixlens.streaming.upsert import IssueTable, run_issue_stream
 
@@ -58,3 +59,37 @@ def test_link_stream_emits_each_link_once(spark, medium_dir, tmp_path):
     want = spark_rows(jobs.commit_issue_link(spark, medium_dir))
     assert not diff(spark_rows(stream_commit_links(spark, st, src, work)), want)
     assert not diff(spark_rows(stream_commit_links(spark, st, src, work)), want)
+
+
+def test_compaction_by_the_stream_deletes_what_it_covers(spark, small_dir, tmp_path):
+    src, work = str(tmp_path / "issues"), tmp_path / "current"
+    write_batches(Tables(spark, small_dir).issues, src, "exported_at")
+    table = run_issue_stream(spark, src, str(work), compact_every=2)
+    assert [sorted(f.name for f in (work / kind).iterdir()) for kind in ("batches", "compacted")] == [["3"], ["3"]]
+    want = spark_rows(jobs.latest_issue_per_key(spark, small_dir))
+    assert not diff(spark_rows(table.read()), want)
+    # what an earlier run wrote is left in place
+    write_batches(Tables(spark, small_dir).issues.limit(40), src, "exported_at", 2)
+    again = run_issue_stream(spark, src, str(work), compact_every=2)
+    assert (work / "batches/3").exists() and (work / "compacted/5").exists()
+    assert not diff(spark_rows(again.read()), want)
+
+
+def test_counts_follow_issues_from_status_to_status(spark, small_dir, tmp_path):
+    src, work = str(tmp_path / "issues"), str(tmp_path / "counts")
+    records = Tables(spark, small_dir).issues
+    halves = [records.where(F.col("issue_id") % 2 == i) for i in (0, 1)]
+    count = lambda df: spark_rows(df.groupBy("project", "status").count())
+    # late records first, so that older ones arrive after newer ones
+    halves[0].orderBy(F.desc("exported_at")).coalesce(1).write.mode("append").parquet(src)
+    halves[0].limit(30).coalesce(1).write.mode("append").parquet(src)
+    first = jobs.issues.latest_issue_per_key(halves[0])
+    assert spark_rows(open_issue_counts(spark, src, work)) == count(first)
+    # a restart goes on from the stored state
+    write_batches(halves[1], src, "exported_at", 3)
+    both = count(jobs.latest_issue_per_key(spark, small_dir))
+    assert spark_rows(open_issue_counts(spark, src, work)) == both
+    # a batch that runs again after a stop stores its rows again
+    changes = spark.read.parquet(f"{work}/changes")
+    changes.where("batch = 1 or batch = 3").write.mode("append").parquet(f"{work}/changes")
+    assert spark_rows(open_issue_counts(spark, src, work)) == both
