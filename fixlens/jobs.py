@@ -10,6 +10,8 @@ Period-bound jobs take ``since`` and ``to`` (UTC instants; a date means its
 midnight); by default the study period is 2016-01-01 to 2021-01-01.
 """
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from fixlens import schemas
 from fixlens.functions import files as ff
 from fixlens.functions import keys, lists, times
 from fixlens.operators import churn, graph, issues, linking, metrics, words
-from fixlens.plans import analytics, audits, effort, lifetimes, provenance, relations, storage
+from fixlens.plans import analytics, audits, effort, lifetimes, people, provenance, relations, storage
 from fixlens.plans.datasets import DEFAULT_SINCE, DEFAULT_TO, BugFixStudy, digest_changes
 from fixlens.sources import snapshots, tables
 from fixlens.sources.tables import Tables
@@ -600,3 +602,25 @@ def backlog_by_month(spark, data_dir):
     """Per project, month and status: the bugs that stood in it at the month's end."""
     t = Tables(spark, data_dir)
     return lifetimes.backlog_by_month(t.issues, t.projects, history_unnest(spark, data_dir))
+
+
+def truck_factor(spark, data_dir):
+    """Per repository: the few people whose leaving would leave more than half of the source files with nobody."""
+    t = Tables(spark, data_dir)
+    return people.truck_factor(t.commit_rows, t.file_change_rows)
+
+
+def missing_fix_links(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """For fixed bugs that no commit names: the commit that most likely fixed them."""
+    return people.missing_fix_links(study(spark, data_dir, since, to))
+
+
+def regression_chains(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO):
+    """Per fixed bug: the earlier bug whose fix brought it in, and the first bug of that chain."""
+    return provenance.regression_chains(study(spark, data_dir, since, to))
+
+
+def anonymized_study(spark, data_dir, since=DEFAULT_SINCE, to=DEFAULT_TO, secret=None):
+    """Store the four datasets with pseudonyms for people and return the change log. ``secret`` (bytes) is a new random one by default."""
+    out = storage.output_folder(spark, data_dir, "anonymized")
+    return people.write_anonymized(study(spark, data_dir, since, to), out, secret or secrets.token_bytes(32))

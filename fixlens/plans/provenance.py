@@ -68,3 +68,40 @@ def bug_origin_commits(study) -> DataFrame:
         "Key", "repo", "fix_hash", "path", F.col("origin.hash").alias("origin_hash"), F.col("origin.author").alias("origin_author"),
         days_between(F.col("created"), F.col("origin.at")).alias("days_hidden"),
     )
+
+
+def regression_chains(study) -> DataFrame:
+    """For each fixed bug the earlier bug whose fix most likely brought it in, and the first bug of that chain.
+
+    The commits that a bug is traced to may be fixes of earlier bugs; the latest of these is its cause.
+    """
+    created = study.bug_keys.select(F.col("issue_key").alias("Key"), F.unix_micros("created").alias("at"))
+    bugs = study.link_keys.select("Key").distinct().join(created, "Key")
+    origins = bug_origin_commits(study).where("origin_hash is not null").select("Key", "repo", F.col("origin_hash").alias("commit_hash")).distinct()
+    fixes = study.link_keys.select("repo", "commit_hash", F.col("Key").alias("suspect")).join(created.toDF("suspect", "suspect_at"), "suspect")
+    suspects = origins.join(fixes, ["repo", "commit_hash"]).join(created, "Key").where("suspect_at < at")
+    causes = suspects.groupBy("Key").agg(F.min(F.struct(-F.col("suspect_at"), "suspect"))["suspect"].alias("cause_key"))
+    return chains(bugs.select("Key").join(causes, "Key", "left"))
+
+
+def chains(causes: DataFrame) -> DataFrame:
+    """Follow ``cause_key`` from each ``Key`` to its root; no chain may lead back to itself.
+
+    Returns both with ``root_key``, ``generation`` (steps to the root), ``broke`` (keys with this cause) and ``downstream`` (keys whose way to the
+    root leads here). Distances double from round to round, so the rounds grow with the logarithm of the longest chain.
+    """
+    state = stored(causes.select(
+        "Key", "cause_key", F.col("cause_key").alias("up"), F.coalesce("cause_key", "Key").alias("root_key"),
+        F.col("cause_key").isNotNull().cast("long").alias("generation"), F.lit(1).cast("long").alias("family"),
+    ))
+    broke = causes.where("cause_key is not null").groupBy(F.col("cause_key").alias("Key")).agg(F.count(F.lit(1)).alias("broke"))
+    while not (climbing := state.where("up is not null")).isEmpty():
+        below = climbing.groupBy(F.col("up").alias("Key")).agg(F.sum("family").alias("below"))
+        above = state.select(F.col("Key").alias("up"), F.col("up").alias("next"), F.col("root_key").alias("root"), F.col("generation").alias("more"))
+        state = stored(state.join(below, "Key", "left").join(above, "up", "left").select(
+            "Key", "cause_key", F.col("next").alias("up"), F.coalesce("root", "root_key").alias("root_key"),
+            (F.col("generation") + F.coalesce("more", F.lit(0))).alias("generation"), (F.col("family") + F.coalesce("below", F.lit(0))).alias("family"),
+        ))
+    return state.join(broke, "Key", "left").select(
+        "Key", "cause_key", "root_key", "generation", F.coalesce("broke", F.lit(0)).alias("broke"), (F.col("family") - 1).alias("downstream")
+    )
