@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+#: Spark's setting (4.1 and later) to delete shuffle files at the end of a query.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "fixlens") -> SparkSession:
     """A session with the settings the jobs are written for (UTC, adaptive execution)."""
@@ -64,10 +67,24 @@ def stored(df: DataFrame) -> DataFrame:
     multiplies such estimates until planning alone takes minutes; stored rows have a known size.
     """
     folder = work_path(df.sparkSession, "steps", uuid.uuid4().hex)
-    df.write.parquet(folder)
+    write_step(df, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def write_step(df: DataFrame, folder: str) -> None:
+    """Write ``df`` as Parquet to a new folder and let Spark delete the shuffle files of this write as soon as it is done.
+
+    By default they stay until the driver collects the plan as garbage, and a chain of stored steps fills the disks.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies in a folder of any file system that Spark reads; none if there is no such folder."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
