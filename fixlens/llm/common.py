@@ -7,16 +7,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fixlens.session import work_path
+from fixlens.session import work_path, write_step
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder that all executors share, and return it as stored.
 
-    This cuts the lineage: later steps reread the files if an executor is lost. Spark deletes the shuffle files
-    of a finished job once the driver has collected its plan as garbage, which can take half an hour. A
-    chain of stored steps would fill the disks until then, so each step first asks for the collection. Python's comes
-    first, since its unused objects hold on to plans of the driver.
+    This cuts the lineage: later steps reread the files if an executor is lost. The shuffle files of the write go as soon as it is
+    done. Those of other jobs, such as checkpoints between the steps, go once the driver has collected their plans as garbage, which can
+    take half an hour, so each step first asks for the collection. Python's comes first, since its unused objects hold on to plans of the driver.
     """
     return keep_until(df, name)[0]
 
@@ -26,7 +25,7 @@ def keep_until(df: DataFrame, name: str) -> tuple[DataFrame, Callable[[], None]]
     folder = work_path(df.sparkSession, "corpus", f"{name}-{uuid.uuid4().hex}")
     gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
-    df.write.parquet(folder)
+    write_step(df, folder)
 
     def drop() -> None:
         path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
