@@ -7,7 +7,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from builders import ts
+from builders import frame, ts
 from compare import diff, spark_rows
 from fixlens import jobs, schemas
 from fixlens.sources.git_log import read_git_log
@@ -130,3 +130,16 @@ def test_git_log_text(spark, tmp_path):
         ("aaa1", 2, "MODIFY", "logo.png", "logo.png", None, None),
     ]
     assert log.commits.columns == schemas.COMMITS.fieldNames()
+
+
+def test_field_names_can_be_stored(spark, tmp_path):
+    items = [("status", "Open", "Closed"), ("Fix VERSION", None, "1.0"), (None, None, None)]
+    rows = [{"issue_id": 1, "issue_key": "AB-1", "fetched_at": ts("2021-01-01"), "histories": [("bob", ts("2020-01-01"), items)]}]
+    frame(spark, schemas.CHANGELOGS, rows).write.parquet(str(tmp_path / "changelogs.parquet"))
+    names = jobs.field_name_normalize(spark, str(tmp_path))
+    assert names.columns == ["field", "Field"]
+    names.write.parquet(str(tmp_path / "names"))
+    stored = names.sparkSession.read.parquet(str(tmp_path / "names"))
+    assert {tuple(r) for r in stored.collect()} == {("status", "Status"), ("Fix VERSION", "Fix version"), (None, None)}
+    assert stored.where("Field = 'Status'").count() == 1
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
