@@ -39,7 +39,7 @@ def _moves(records: DataFrame) -> DataFrame:
     )
 
 
-def open_issue_counts(spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def open_issue_counts(spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Counts of current issues by (project, status) once every available record has arrived.
 
     The latest export of a key decides its status, in whatever order records arrive. A later run with the same ``folder`` resumes:

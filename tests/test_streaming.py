@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from builders import commit, frame, issue, project
 from compare import diff, spark_rows
 from fixlens import jobs, schemas
 from fixlens.plans.datasets import BugFixStudy
@@ -93,3 +94,25 @@ def test_counts_follow_issues_from_status_to_status(spark, small_dir, tmp_path):
     changes = spark.read.parquet(f"{work}/changes")
     changes.where("batch = 1 or batch = 3").write.mode("append").parquet(f"{work}/changes")
     assert spark_rows(open_issue_counts(spark, src, work)) == both
+
+
+def _in_files(spark, folder, n: int = 5) -> str:
+    """Made-up tables; issues and commits lie in ``n`` files each."""
+    rows = {
+        "projects": (schemas.PROJECTS, [project()]),
+        "issues": (schemas.ISSUES, [issue(f"AB-{i}") for i in range(20)]),
+        "commits": (schemas.COMMITS, [commit(f"c{i}", f"AB-{i} done") for i in range(20)]),
+    }
+    for name, (schema, records) in rows.items():
+        frame(spark, schema, records).repartition(n).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def _batches(folder) -> list[str]:
+    return sorted(f.name for f in (folder / "checkpoint/commits").iterdir() if f.name.isdigit())
+
+
+def test_status_counts_take_small_files_together(spark, tmp_path):
+    found = jobs.open_issue_counts_stream(spark, _in_files(spark, tmp_path / "in"), str(tmp_path / "run"))
+    assert [tuple(r) for r in found.collect()] == [("AB", "Resolved", 20)]
+    assert _batches(tmp_path / "run") == ["0"]
