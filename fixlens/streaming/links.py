@@ -30,7 +30,7 @@ def bug_repositories(study) -> DataFrame:
     ).join(repos.withColumnRenamed("project", "Project"), "Project", "inner")
 
 
-def stream_commit_links(spark: SparkSession, study, commits_path: str, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_commit_links(spark: SparkSession, study, commits_path: str, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Run the link stream over every available commit file; return the emitted links.
 
     The first run stores the bugs in ``folder``; later runs with the same folder take them as they are.

@@ -116,3 +116,9 @@ def test_status_counts_take_small_files_together(spark, tmp_path):
     found = jobs.open_issue_counts_stream(spark, _in_files(spark, tmp_path / "in"), str(tmp_path / "run"))
     assert [tuple(r) for r in found.collect()] == [("AB", "Resolved", 20)]
     assert _batches(tmp_path / "run") == ["0"]
+
+
+def test_links_take_small_files_together(spark, tmp_path):
+    found = jobs.commit_link_stream(spark, _in_files(spark, tmp_path / "in"), folder=str(tmp_path / "run"))
+    assert {(r.Key, r.commit_hash) for r in found.collect()} == {(f"AB-{i}", f"c{i}") for i in range(20)}
+    assert _batches(tmp_path / "run") == ["0"]
