@@ -6,9 +6,9 @@ key. Copies collapse and older records never win, so a batch that runs again aft
 repeats old records, changes nothing. The stream's checkpoint records finished batches, so a restart
 with the same folder resumes with the next one.
 
-Reading costs more with each batch that repeats keys. So after every few batches the stream merges all into a new
-table of current records, from which later reads start, and deletes what it covers. Only what the same run
-wrote is deleted.
+Reading costs more with each batch that repeats keys. So after a few batches the stream merges all into a new
+table of current records, from which later reads start, and deletes what it covers. It does so again whenever its number of
+batches has doubled, so that all merges together write no more than twice the table. Only what the same run wrote is deleted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,11 +84,12 @@ class IssueTable:
 
 
 def run_issue_stream(
-    spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int = 1, columns: list[str] | None = None,
+    spark: SparkSession, source_path: str, folder: str, max_files_per_trigger: int | None = 1, columns: list[str] | None = None,
     compact_every: int = 16,
 ) -> IssueTable:
     """Stream exported issue records from ``source_path`` into an :class:`IssueTable`
-    under ``folder`` and wait until every available record has been merged. The table is compacted after each ``compact_every`` batches.
+    under ``folder`` and wait until every available record has been merged. The table is compacted after ``compact_every`` batches
+    of this run, then after twice as many, and so on.
 
     Records without an id or a key are not merged (the batch scan routes them
     to its rejects).
@@ -98,10 +99,15 @@ def run_issue_stream(
         F.col("issue_key").isNotNull() & F.col("issue_id").isNotNull()
     )
 
+    merged, compact_at = 0, compact_every
+
     def merge(batch: DataFrame, batch_id: int) -> None:
+        nonlocal merged, compact_at
         table.merge(batch, batch_id)
-        if (batch_id + 1) % compact_every == 0:
+        merged += 1
+        if merged == compact_at:
             table.compact()
+            compact_at *= 2
 
     query = (
         stream.writeStream.foreachBatch(merge)
@@ -115,4 +121,4 @@ def run_issue_stream(
 
 def upsert_issue_batches(spark: SparkSession, source_path: str, folder: str) -> DataFrame:
     """The current-issues table after every available batch has been merged."""
-    return run_issue_stream(spark, source_path, folder).read()
+    return run_issue_stream(spark, source_path, folder, None).read()

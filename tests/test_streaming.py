@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from builders import commit, frame, issue, project
+from builders import commit, file_change, frame, issue, project
 from compare import diff, spark_rows
 from fixlens import jobs, schemas
 from fixlens.plans.datasets import BugFixStudy
@@ -102,7 +102,9 @@ def _in_files(spark, folder, n: int = 5) -> str:
         "projects": (schemas.PROJECTS, [project()]),
         "issues": (schemas.ISSUES, [issue(f"AB-{i}") for i in range(20)]),
         "commits": (schemas.COMMITS, [commit(f"c{i}", f"AB-{i} done") for i in range(20)]),
+        "file_changes": (schemas.FILE_CHANGES, [file_change("c1", 0, "ADD", None, "a.py")]),
     }
+    rows |= {name: (schemas.WORDS, [{"word": "the"}]) for name in ("stopwords", "lexicon")}
     for name, (schema, records) in rows.items():
         frame(spark, schema, records).repartition(n).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
@@ -122,3 +124,16 @@ def test_links_take_small_files_together(spark, tmp_path):
     found = jobs.commit_link_stream(spark, _in_files(spark, tmp_path / "in"), folder=str(tmp_path / "run"))
     assert {(r.Key, r.commit_hash) for r in found.collect()} == {(f"AB-{i}", f"c{i}") for i in range(20)}
     assert _batches(tmp_path / "run") == ["0"]
+
+
+def test_upsert_takes_small_files_together(spark, tmp_path):
+    found = jobs.issue_export_upsert(spark, _in_files(spark, tmp_path / "in"), str(tmp_path / "run"))
+    assert found.count() == 20 and _batches(tmp_path / "run") == ["0"]
+
+
+def test_compaction_waits_until_batches_have_doubled(spark, tmp_path, monkeypatch):
+    compacted, compact = [], IssueTable.compact
+    monkeypatch.setattr(IssueTable, "compact", lambda table: (compacted.append(table._numbers("batches")[-1]), compact(table)))
+    source = _in_files(spark, tmp_path / "in", 9) + "/issues.parquet"
+    assert run_issue_stream(spark, source, str(tmp_path / "run"), compact_every=2).read().count() == 20
+    assert compacted == [1, 3, 7]
