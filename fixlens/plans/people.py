@@ -17,6 +17,9 @@ from fixlens.sources.tables import dedup_commits
 #: Most days between a bug's resolution and a commit that may have fixed it.
 FIX_DAYS = 7
 
+#: Most commits of a person that a bug is compared with at once, about.
+COMMITS_PER_ROW = 500
+
 #: Columns with names of people in each dataset.
 PEOPLE_COLUMNS = {"bug-fix": ["Reporter", "Assignee"], "changelog": ["Author"], "comment-log": ["Author"], "commit-log": ["Author", "Committer"]}
 
@@ -55,44 +58,58 @@ def missing_fix_links(study) -> DataFrame:
     """For fixed bugs that no commit names, the commit that most likely fixed them.
 
     Candidates are commits of the bug's repositories that name no issue, by its assignee or someone who commented on it, within FIX_DAYS of
-    its resolution. The one whose message shares most words with the report wins. Bugs and commits meet by repository, person and week, so only
-    people's own commits of these weeks are looked at, and texts are split into words for candidates only.
+    its resolution. The one whose message shares most words with the report wins. Bugs and commits meet by repository, person and fortnight, so only
+    people's own commits of these weeks are looked at, and texts are split into words for candidates only. Each bug is compared with all of a
+    person's commits at once and keeps the best, so what is shuffled grows with bugs and commits, not with their pairs.
     """
-    week = lambda t: F.floor(F.unix_micros(t) / (FIX_DAYS * 86_400_000_000))
+    most = FIX_DAYS * 86_400_000_000
+    span = lambda micros: F.floor(micros / (2 * most))
+    group = ["repo", "author", "span"]
     unlinked = study.bug_records.join(study.link_keys.select(F.col("Key").alias("issue_key")), "issue_key", "left_anti")
     people = F.array_compact(F.array_distinct(F.array_append(F.coalesce("comments.author", F.array().cast("array<string>")), F.col("assignee"))))
-    asked = unlinked.select(F.col("issue_key").alias("Key"), "project", "resolved", F.explode(people).alias("author"))
+    asked = unlinked.select(F.col("issue_key").alias("Key"), "project", F.unix_micros("resolved").alias("resolved"), F.explode(people).alias("author"))
     repos = linking.project_repos(study.projects).select("project", "repo").distinct()
-    asked = asked.join(repos, "project").withColumn("week", F.explode(F.sequence(week("resolved") - 1, week("resolved") + 1)))
-    commits = study.commits.where(~F.col("is_merge")).select("repo", "commit_hash", "author", "committer_ts", "message", week("committer_ts").alias("week"))
-    apart = F.abs(F.unix_micros("committer_ts") - F.unix_micros("resolved"))
-    near = asked.join(commits, ["repo", "author", "week"]).withColumn("apart", apart).where(F.col("apart") <= FIX_DAYS * 86_400_000_000)
-    near = stored(near.select("Key", "repo", "commit_hash", "apart", "message").dropDuplicates(["Key", "repo", "commit_hash"]))
+    asked = asked.join(repos, "project").withColumn("span", F.explode(F.sequence(span(F.col("resolved") - most), span(F.col("resolved") + most))))
+    asked = stored(asked.select("Key", "resolved", *group).distinct())
 
-    messages = near.select("repo", "commit_hash", "message").dropDuplicates(["repo", "commit_hash"])
+    commits = study.commits.where(~F.col("is_merge")).select("repo", "commit_hash", "author", F.unix_micros("committer_ts").alias("at"), "message")
+    commits = commits.withColumn("span", span(F.col("at"))).join(asked.select(*group).distinct(), group, "left_semi")
+    commits = stored(commits.dropDuplicates(["repo", "commit_hash"]))
     keys = study.issues.select(normalize_key(F.col("issue_key")).alias("mention")).distinct()
-    named = messages.select("repo", "commit_hash", F.explode(key_mentions(F.col("message"))).alias("mention")).join(keys, "mention", "left_semi")
-    pairs = stored(near.drop("message").join(named, ["repo", "commit_hash"], "left_anti"))
+    named = commits.select("repo", "commit_hash", F.explode(key_mentions(F.col("message"))).alias("mention")).join(keys, "mention", "left_semi")
+    commits = stored(commits.join(named, ["repo", "commit_hash"], "left_anti"))
+    asked = asked.join(commits.select(*group).distinct(), group, "left_semi")
 
     def word_sets(texts: DataFrame, id_cols: list[str], text: Column, name: str) -> DataFrame:
         tokens = words.dictionary_tokens(words.tokenize(texts, id_cols, strip_code_blocks(text)), study.stopwords, study.lexicon)
-        return tokens.groupBy(*id_cols).agg(F.collect_set("token").alias(name))
+        return tokens.groupBy(*id_cols).agg(F.collect_set(F.xxhash64("token")).alias(name))
 
     report = F.concat_ws("\n", F.coalesce("summary", F.lit("")), F.coalesce("description", F.lit("")))
-    reports = unlinked.withColumnRenamed("issue_key", "Key").join(pairs.select("Key").distinct(), "Key", "left_semi")
-    compared = pairs.join(word_sets(messages, ["repo", "commit_hash"], F.col("message"), "said"), ["repo", "commit_hash"], "left").join(
-        word_sets(reports, ["Key"], report, "reported"), "Key", "left"
+    reports = unlinked.withColumnRenamed("issue_key", "Key").join(asked.select("Key").distinct(), "Key", "left_semi")
+    asked = asked.join(word_sets(reports, ["Key"], report, "reported"), "Key", "left")
+    said = commits.drop("message").join(word_sets(commits, ["repo", "commit_hash"], F.col("message"), "said"), ["repo", "commit_hash"], "left")
+    parts = commits.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / COMMITS_PER_ROW).alias("parts"))
+    said = said.join(parts, group).groupBy(*group, F.pmod(F.xxhash64("commit_hash"), F.col("parts")).alias("part")).agg(
+        F.collect_list(F.struct("at", "commit_hash", _known("said").alias("said"))).alias("commits")
     )
-    said, reported = (F.coalesce(c, F.array().cast("array<string>")) for c in ("said", "reported"))
-    both = F.size(F.array_intersect(said, reported))
-    similarity = F.coalesce(F.try_divide(both, F.size(said) + F.size(reported) - both), F.lit(0.0))
-    scored = compared.select("Key", "repo", "commit_hash", "apart", similarity.alias("similarity"))
-    best = F.min(F.struct((-F.col("similarity")).alias("worst"), "apart", "repo", "commit_hash", "similarity")).alias("best")
-    return scored.groupBy("Key").agg(F.count(F.lit(1)).alias("candidates"), best).select(
-        "Key", "candidates", "best.repo", "best.commit_hash", "best.similarity"
+
+    def scored(commit: Column) -> Column:
+        both = F.size(F.array_intersect(commit["said"], "reported"))
+        similarity = F.coalesce(F.try_divide(both, F.size(commit["said"]) + F.size("reported") - both), F.lit(0.0))
+        return F.struct((-similarity).alias("worst"), F.abs(commit["at"] - F.col("resolved")).alias("apart"), F.col("repo").alias("repo"), commit["commit_hash"].alias("commit_hash"))
+
+    near = F.filter("commits", lambda commit: F.abs(commit["at"] - F.col("resolved")) <= most)
+    compared = asked.withColumn("reported", _known("reported")).join(said, group).withColumn("commits", near).where(F.size("commits") > 0)
+    best = compared.select("Key", F.size("commits").alias("candidates"), F.array_min(F.transform("commits", scored)).alias("best"))
+    return best.groupBy("Key").agg(F.sum("candidates").alias("candidates"), F.min("best").alias("best")).select(
+        "Key", "candidates", "best.repo", "best.commit_hash", F.abs("best.worst").alias("similarity")
     )
 
 
+def _known(word_set: str) -> Column:
+    return F.coalesce(word_set, F.array().cast("array<bigint>"))
+
+
 def pseudonym(name: Column, secret: bytes) -> Column:
     """The HMAC-SHA-256 of a name under ``secret``, as ``person-<hex>``; null stays null."""
     key = (hashlib.sha256(secret).digest() if len(secret) > 64 else secret).ljust(64, b"\0")

@@ -122,3 +122,19 @@ def test_one_pseudonym_for_a_name(spark, tmp_path):
         read = lambda dataset: spark.read.parquet(f"{tmp_path}/{out}/{dataset}").first()
         assert (read("bug-fix").Reporter, read("bug-fix").Assignee, read("comment-log").Author) == (name("rita"), None, name("Zoë"))
         assert (read("commit-log").Author, read("commit-log").Committer) == (name("rita"), name("Zoë"))
+
+
+def test_a_busy_person_adds_no_row_for_each_pair_of_bug_and_commit(spark, monkeypatch):
+    rows, stored = [], people.stored
+
+    def counted(df):
+        kept = stored(df)
+        rows.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(people, "stored", counted)
+    bugs = [issue(f"AB-{i}", assignee="ann", summary="crash") for i in range(60)]
+    commits = [commit(f"c{i:02}", "crash", author="ann", committer_ts=ts("2017-02-01")) for i in range(60)]
+    found = people.missing_fix_links(study(spark, issues=bugs, commits=commits, lexicon=["crash"])).collect()
+    assert {tuple(r)[1:] for r in found} == {(60, REPO, "c00", 1.0)} and len(found) == 60
+    assert max(rows) <= 2 * 60
