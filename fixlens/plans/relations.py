@@ -49,7 +49,7 @@ def duplicate_report_match(records: DataFrame, stopwords: DataFrame, lexicon: Da
 
     Reports with the same words match the earliest of them, so only the first of each such group is compared with others. Two sets that share
     half of their words have a word in common among the rarer half of each. That, the sizes of the sets and the place of the word leave few
-    pairs, which are compared as a whole.
+    pairs. These are compared where they meet and only matches leave the task, so what is shuffled grows with the reports, not with the pairs.
     """
     latest = issues.latest_issue_per_key(records, ["issue_key", "project", "issue_type", "created", "summary", "description", "exported_at"])
     bugs = latest.where(is_valid_key(F.col("issue_key")) & (F.lower(F.btrim("issue_type", F.lit(" \t\n\r\x0b\f"))) == "bug"))
@@ -65,17 +65,13 @@ def duplicate_report_match(records: DataFrame, stopwords: DataFrame, lexicon: Da
         F.col("report.issue_key").alias("issue_key"), F.col("first.issue_key").alias("match_key"), F.lit(1.0).alias("similarity")
     )
 
-    rarer = groups.select("project", "first", "n", F.posexplode(F.expr("slice(words, 1, n - cast(ceil(n / 2) as int) + 1)")).alias("at", "word"))
-    left, right = (rarer.select("project", "word", *(F.col(c).alias(f"{c}_{side}") for c in ("first", "n", "at"))) for side in "ab")
+    rarer = groups.select("project", "first", "n", "words", F.posexplode(F.expr("slice(words, 1, n - cast(ceil(n / 2) as int) + 1)")).alias("at", "word"))
+    left, right = (rarer.select("project", "word", *(F.col(c).alias(f"{c}_{side}") for c in ("first", "n", "at", "words"))) for side in "ab")
     left_over = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    pairs = left.join(right, ["project", "word"]).where(
-        (F.col("first_b") < F.col("first_a")) & (F.col("n_a") <= 2 * F.col("n_b")) & (F.col("n_b") <= 2 * F.col("n_a")) & (3 * left_over >= F.col("n_a") + F.col("n_b"))
-    ).select("project", "first_a", "first_b").distinct()
-    for side in "ab":
-        pairs = pairs.join(groups.select("project", F.col("first").alias(f"first_{side}"), F.col("words").alias(f"words_{side}")), ["project", f"first_{side}"])
-    both, all_words = F.size(F.array_intersect("words_a", "words_b")), F.size("words_a") + F.size("words_b")
-    compared = pairs.select("first_a", "first_b", both.alias("both"), all_words.alias("all")).where("3 * both >= all")
-    compared = compared.withColumn("similarity", F.col("both") / (F.col("all") - F.col("both")))
+    both, all_words = F.size(F.array_intersect("words_a", "words_b")), F.col("n_a") + F.col("n_b")
+    compared = left.join(right, ["project", "word"]).where(
+        (F.col("first_b") < F.col("first_a")) & (F.col("n_a") <= 2 * F.col("n_b")) & (F.col("n_b") <= 2 * F.col("n_a")) & (3 * left_over >= all_words) & (3 * both >= all_words)
+    ).select("first_a", "first_b", (both / (all_words - both)).alias("similarity"))
     best = compared.groupBy("first_a").agg(F.max("similarity").alias("similarity"), F.min(F.struct(-F.col("similarity"), "first_b"))["first_b"].alias("match"))
     return same.unionByName(best.select(F.col("first_a.issue_key").alias("issue_key"), F.col("match.issue_key").alias("match_key"), "similarity"))
 

@@ -131,3 +131,10 @@ def test_experts_are_those_who_comment_on_bugs_of_others(spark):
     found = {r["person"]: r for r in relations.expert_rank(study(spark, issues=bugs)).collect()}
     assert {p: r["helped_bugs"] for p, r in found.items()} == {"rita": 0, "bo": 2, "cy": 1}
     assert found["bo"]["rank"] > found["cy"]["rank"] > found["rita"]["rank"]
+
+
+def test_reports_are_compared_before_they_are_shuffled(spark):
+    records = frame(spark, schemas.ISSUES, [issue("AB-1", summary="w1 w2"), issue("AB-2", summary="w1 w2 w3")])
+    found = relations.duplicate_report_match(records, words(spark, ["the"]), words(spark, ["w1", "w2", "w3"]))
+    dealt_by = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
+    assert dealt_by and not any("first_b" in keys for keys in dealt_by)
