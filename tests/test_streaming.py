@@ -103,6 +103,7 @@ def _in_files(spark, folder, n: int = 5) -> str:
         "issues": (schemas.ISSUES, [issue(f"AB-{i}") for i in range(20)]),
         "commits": (schemas.COMMITS, [commit(f"c{i}", f"AB-{i} done") for i in range(20)]),
         "file_changes": (schemas.FILE_CHANGES, [file_change("c1", 0, "ADD", None, "a.py")]),
+        "changelogs": (schemas.CHANGELOGS, []),
     }
     rows |= {name: (schemas.WORDS, [{"word": "the"}]) for name in ("stopwords", "lexicon")}
     for name, (schema, records) in rows.items():
