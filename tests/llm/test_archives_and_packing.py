@@ -88,6 +88,16 @@ def test_plans_use_few_sequences():
         assert sum(count for _, count in made) <= most * -(-lengths.sum() // 100)
 
 
+def test_configurations_cover_all_pieces():
+    histogram = np.bincount(np.random.default_rng(3).integers(1, 101, 5000), minlength=101)[1:]
+    covered = np.zeros(100)
+    for found, amount in packing.solve(histogram, 100).items():
+        assert sum(length * times for length, times in found) <= 100
+        for length, times in found:
+            covered[length - 1] += amount * times
+    assert (np.abs(histogram - covered) < 1).all()
+
+
 def test_smallest_capacity_equals_search_of_all_cuts():
     rng = np.random.default_rng(2)
     for _ in range(60):
