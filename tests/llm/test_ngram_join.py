@@ -6,6 +6,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from fixlens.llm import ngram_join
 from fixlens.llm.ngram_join import combinations, similar_groups
 
 
@@ -56,6 +57,27 @@ def test_equals_all_pairs(spark):
         assert found == by_all_pairs(rows, size, percent)
 
 
+def family(n, seed):
+    """Made-up versions of one text: each with edits of its own, a third with one more passage, none without an edit."""
+    rng = random.Random(seed)
+    base, passage = ([f"{part}{i}" for i in range(k)] for part, k in (("base", 140), ("inserted-passage", 12)))
+    for _ in range(n):
+        text = base[:70] + passage * (rng.random() < 0.33) + base[70:]
+        for _ in range(rng.choice([1, 2, 3, 5, 8, 9])):
+            text[rng.randrange(len(text))] = f"edit{rng.randrange(10 ** 6)}"
+        yield " ".join(text)
+
+
+def test_versions_of_one_text_are_compared_with_few_others(spark, monkeypatch):
+    compared, compare = [], ngram_join._compared
+    monkeypatch.setattr(ngram_join, "_compared", lambda pairs, *more: compared.append(pairs.count()) or compare(pairs, *more))
+    rows = list(enumerate(family(500, 4)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r[0]: (r[1], r[2]) for r in similar_groups(docs, size=5, percent=80).collect()}
+    assert found == by_all_pairs(rows, 5, 80)
+    assert compared[1] < 2 * len(rows)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(7, "a b c", "x"), (7, "a b c", None), (None, "a b c", "y"), (9, None, None)], "doc_id long, text string, n long"
